@@ -33,3 +33,28 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", st
         .withColumn(name, (F.col("_offset") + F.col("_idx") + F.lit(start)).cast("int"))
         .drop("_mid", "_part", "_idx", "_offset")
     )
+
+
+def running_totals(df: DataFrame, order: list[Column], sums: dict[str, str]) -> DataFrame:
+    """Add running sums (current row included) of columns in a total order over all rows.
+
+    ``sums`` maps each output column to the column it sums.  Rows are
+    range-partitioned on the order; each partition sums locally and adds the
+    totals of the partitions before it, taken from a one-row-per-partition table.
+    """
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = ordered.withColumns({
+        "_part": F.shiftright("_mid", _ROW_BITS),
+        "_idx": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
+    })
+    upto = Window.partitionBy("_part").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumns({out: F.sum(src).over(upto) for out, src in sums.items()})
+    totals = tagged.groupBy("_part").agg(*[F.sum(src).alias(f"_t_{out}") for out, src in sums.items()])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[
+        F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0)).alias(f"_o_{out}") for out in sums
+    ])
+    joined = local.join(F.broadcast(offsets), "_part")
+    return joined.withColumns({
+        out: F.col(out) + F.col(f"_o_{out}") for out in sums
+    }).drop("_mid", "_part", "_idx", *[f"_o_{out}" for out in sums])
