@@ -4,6 +4,11 @@ A window with no partition would move every row to a single task.  Instead the
 rows are range-partitioned on the order, numbered inside each partition, and
 each partition's offset is the running sum of the sizes of the partitions
 before it: a table with one row per partition, broadcast back.
+
+Range partitioning samples its input, and a shuffle delivers rows in no fixed
+order, so two evaluations of one sort may cut partitions differently.  The
+numbered rows are therefore checkpointed once (to the session's checkpoint
+folder) and both the partition sizes and the final rows read that copy.
 """
 
 from __future__ import annotations
@@ -14,17 +19,38 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+def stable(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder, so every later use sees the same rows.
+
+    Uses the folder set on the SparkContext, else the ``spark.checkpoint.dir``
+    setting; a cluster must point either at shared storage.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before ranking rows")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
+def _numbered(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows sorted by ``order`` with their partition number and index inside it, checkpointed."""
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    return stable(ordered.withColumns({
+        "_part": F.shiftright("_mid", _ROW_BITS),
+        "_idx": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
+    }))
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name``: the place of each row in ``order``, counting from ``start``.
 
     ``order`` must be a total order (end with a unique key) for positions to be
     reproducible.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = ordered.withColumns({
-        "_part": F.shiftright("_mid", _ROW_BITS),
-        "_idx": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
-    })
+    tagged = _numbered(df, order)
     sizes = tagged.groupBy("_part").agg((F.max("_idx") + 1).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -42,11 +68,7 @@ def running_totals(df: DataFrame, order: list[Column], sums: dict[str, str]) ->
     range-partitioned on the order; each partition sums locally and adds the
     totals of the partitions before it, taken from a one-row-per-partition table.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = ordered.withColumns({
-        "_part": F.shiftright("_mid", _ROW_BITS),
-        "_idx": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
-    })
+    tagged = _numbered(df, order)
     upto = Window.partitionBy("_part").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumns({out: F.sum(src).over(upto) for out, src in sums.items()})
     totals = tagged.groupBy("_part").agg(*[F.sum(src).alias(f"_t_{out}") for out, src in sums.items()])

@@ -320,11 +320,11 @@ def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATEST_FORECASTS_SQL = """
-SELECT building_id, ts, max(issued_at) AS issued_at, CAST(count(*) AS BIGINT) AS issues,
-       arg_max(temp_c, issued_at) AS temp_c, arg_max(wind_ms, issued_at) AS wind_ms,
-       arg_max(humidity_pct, issued_at) AS humidity_pct, arg_max(precip_mm, issued_at) AS precip_mm,
-       arg_max(sunshine_hr, issued_at) AS sunshine_hr
-FROM weather_forecasts GROUP BY building_id, ts"""
+SELECT building_id, ts, issued_at, CAST(count(*) OVER k AS BIGINT) AS issues,
+       temp_c, wind_ms, humidity_pct, precip_mm, sunshine_hr
+FROM weather_forecasts
+WINDOW k AS (PARTITION BY building_id, ts)
+QUALIFY row_number() OVER (PARTITION BY building_id, ts ORDER BY issued_at DESC) = 1"""
 
 
 def future_frame(spark: SparkSession, data_dir: str, periods: int = 48) -> DataFrame:

@@ -314,10 +314,11 @@ def timeline_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.col("has_solar").cast("string").alias("s"), "ts", "kwh")
     agg = g.groupingSets([["b", "ts"], ["c", "ts"], ["s", "ts"], ["ts"]], "b", "c", "s", "ts").agg(
         F.count(F.lit(1)).alias("n"), F.avg("kwh").alias("mean_kwh"), F.stddev_samp("kwh").alias("_sd"),
-        F.grouping_id("b", "c", "s").alias("_g"))
-    category = (F.when(F.col("_g") == 3, "building_id").when(F.col("_g") == 5, "has_nonelectric_cooling")
-                .when(F.col("_g") == 6, "has_solar").otherwise("all"))
-    value = F.when(F.col("_g") == 3, F.col("b")).when(F.col("_g") == 5, F.col("c")).when(F.col("_g") == 6, F.col("s"))
+        F.grouping("b").alias("_gb"), F.grouping("c").alias("_gc"), F.grouping("s").alias("_gs"))
+    category = (F.when(F.col("_gb") == 0, F.lit("building_id")).when(F.col("_gc") == 0, F.lit("has_nonelectric_cooling"))
+                .when(F.col("_gs") == 0, F.lit("has_solar")).otherwise(F.lit("all")))
+    value = (F.when(F.col("_gb") == 0, F.col("b")).when(F.col("_gc") == 0, F.col("c"))
+             .when(F.col("_gs") == 0, F.col("s")))
     half = F.lit(1.96) * F.col("_sd") / F.sqrt("n")
     return agg.select(category.alias("category"), value.alias("value"), "ts", "n", "mean_kwh",
                       F.when(F.col("n") >= 2, F.col("mean_kwh") - half).alias("lo"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -49,7 +50,7 @@ def _same(a, b, rel: float) -> bool:
         if math.isinf(a) or math.isinf(b):
             return a == b
         return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, type(b)):
+    if isinstance(a, (datetime.date, pd.Timestamp)) and isinstance(b, (datetime.date, pd.Timestamp)):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 
