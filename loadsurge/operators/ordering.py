@@ -13,6 +13,8 @@ folder) and both the partition sizes and the final rows read that copy.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,14 +25,18 @@ def stable(df: DataFrame) -> DataFrame:
     """``df`` written once to the checkpoint folder, so every later use sees the same rows.
 
     Uses the folder set on the SparkContext, else the ``spark.checkpoint.dir``
-    setting; a cluster must point either at shared storage.
+    setting; a cluster must point either at shared storage.  Only a local-mode
+    session, where every task runs on this machine, falls back to a new
+    temporary folder.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before ranking rows")
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder before ranking rows")
+            folder = tempfile.mkdtemp(prefix="loadsurge-checkpoint-")
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
