@@ -80,12 +80,15 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: list[
         won = F.col("pos") * (F.col("negatives") - F.col("fp") + F.col("neg") / 2.0)
         area = cum.join(totals, by).groupBy(*by).agg(F.sum(won).alias("_won"))
         return totals.join(area, by, "left").select(*by, "positives", "negatives", auc.alias("auc"))
-    positives = df.select(F.count_if(F.col(label))).scalar()
-    negatives = df.select(F.count_if(~F.col(label))).scalar()
-    # Negatives strictly below s are N - fp(s).
-    won = cum.select(F.sum(F.col("pos") * (negatives - F.col("fp") + F.col("neg") / 2.0))).scalar()
-    return df.sparkSession.range(1).select(
-        positives.alias("positives"), negatives.alias("negatives"), won.alias("_won")
+    # Over all rows: sum_s pos_s * (N - fp_s + neg_s / 2) = P*N - sum(pos*fp) + sum(pos*neg)/2.
+    sums = cum.agg(
+        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+        F.sum(F.col("pos") * F.col("fp")).alias("_pf"), F.sum(F.col("pos") * F.col("neg")).alias("_pn"))
+    won = F.col("positives") * F.col("negatives") - F.col("_pf") + F.col("_pn") / 2.0
+    return sums.select(
+        F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
+        won.cast("double").alias("_won"),
     ).select("positives", "negatives", auc.alias("auc"))
 
 

@@ -21,23 +21,28 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """``df`` written once to the checkpoint folder, so every later use sees the same rows.
+def shared_folder(spark) -> str:
+    """The session's checkpoint folder, shared by all executors.
 
     Uses the folder set on the SparkContext, else the ``spark.checkpoint.dir``
     setting; a cluster must point either at shared storage.  Only a local-mode
     session, where every task runs on this machine, falls back to a new
     temporary folder.
     """
-    spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             if not sc.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a shared folder before ranking rows")
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder")
             folder = tempfile.mkdtemp(prefix="loadsurge-checkpoint-")
         sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder, so every later use sees the same rows."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
