@@ -5,15 +5,16 @@ Line 1 is a header, data lines are ``day,HHMM,value``, and a marker line
 ``Start : YYYYMMDD`` switches the month for the lines that follow it in the
 same file; lines before any marker belong to the first month of the path.
 
-A file holds at most a few months of hourly lines, so the marker month is
-carried down by a window per file.  The wide form is one pivot aggregation
-keyed by site and hour, which keeps an hour that any variable has: the same
-rows as a full outer join of the four variables, in one shuffle.
+A file has one marker per month, so each file's markers fit in one small
+array joined to its lines; no sort of the lines is needed.  The wide form is
+one pivot aggregation keyed by site and hour, which keeps an hour that any
+variable has: the same rows as a full outer join of the four variables, in
+one shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Variable names as written in the file paths, and our column for each:
@@ -39,11 +40,17 @@ def weather_points(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.regexp_extract(p, _PATH, 3).alias("variable"),
         F.regexp_extract(p, _PATH, 4).alias("_first"),
     )
-    marker = F.when(F.col("_t").rlike(_MARKER),
-                    F.concat(F.regexp_extract("_t", _MARKER, 1), F.regexp_extract("_t", _MARKER, 2)))
-    file_order = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    month = F.coalesce(F.last(marker, ignorenulls=True).over(file_order), F.col("_first"))
-    dated = staged.withColumn("_ym", month).where((F.col("line_no") > 1) & F.col("_t").rlike(_DATA))
+    # A file has a marker per month: gather each file's few markers into one
+    # small array and join it to the lines by path, so no sort of the lines
+    # is needed; a line takes the last marker above it, else the path's month.
+    is_marker = F.col("_t").rlike(_MARKER)
+    ym = F.concat(F.regexp_extract("_t", _MARKER, 1), F.regexp_extract("_t", _MARKER, 2))
+    markers = staged.where(is_marker).groupBy("path").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("line_no").alias("n"), ym.alias("ym")))).alias("_marks"))
+    data = staged.where((F.col("line_no") > 1) & F.col("_t").rlike(_DATA)).join(markers, "path", "left")
+    above = F.filter(F.coalesce("_marks", F.array()), lambda mk: mk["n"] < F.col("line_no"))
+    month = F.coalesce(F.try_element_at(above, F.lit(-1))["ym"], F.col("_first"))
+    dated = data.withColumn("_ym", month)
     hhmm = F.regexp_extract("_t", _DATA, 2).cast("int")
     raw_value = F.trim(F.regexp_extract("_t", _DATA, 3))
     ts = F.make_timestamp_ntz(
