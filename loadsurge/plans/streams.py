@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadsurge.plans import common
 from loadsurge.plans.sql import LABELLED_CTE, PANEL_CTE
 from loadsurge.sources.tables import table_path
 from loadsurge.streaming.meter_feed import run_feed
+from loadsurge.streaming.upload_feed import run_upload_feed
 
 
 def stream_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,12 @@ def stream_surge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_feed(spark, table_path(data_dir, "meter_readings"), keep=("surge_counts",)).surge_counts(spark)
 
 
+def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned panel with streamed meter uploads merged in: latest received row per building and hour."""
+    feed = run_upload_feed(spark, table_path(data_dir, "meter_uploads"), common.panel(spark, data_dir))
+    return feed.panel(spark).select("building_id", "ts", "kwh", "received_at", "source")
+
+
 STREAM_PANEL_UPSERT_SQL = f"WITH {PANEL_CTE} SELECT * FROM panel"
 
 STREAM_LOCATION_LOAD_SQL = f"""WITH {PANEL_CTE}

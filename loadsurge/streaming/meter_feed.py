@@ -43,7 +43,7 @@ LATE_AFTER_HOURS = 24
 BUILDING_BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -62,20 +62,36 @@ def _days_of(df: DataFrame) -> list:
 
 def _stored(spark: SparkSession, path: str, days: list, like: DataFrame) -> DataFrame:
     """Stored rows of the given day partitions, or an empty frame shaped like ``like``."""
-    if days and _exists(spark, path):
+    if days and exists(spark, path):
         return spark.read.parquet(path).where(F.col(DAY).isin(days)).drop(DAY)
     return like.limit(0)
 
 
 def _overwrite_days(df: DataFrame, path: str) -> None:
     """Replace the day partitions present in ``df`` and leave the others."""
-    _overwrite_partitions(df.withColumn(DAY, F.to_date("ts")), DAY, path)
+    overwrite_partitions(df.withColumn(DAY, F.to_date("ts")), DAY, path)
 
 
-def _overwrite_partitions(df: DataFrame, column: str, path: str) -> None:
-    """Replace the partitions of ``column`` present in ``df`` (dynamic partition overwrite)."""
+def overwrite_partitions(df: DataFrame, columns: str | list[str], path: str) -> None:
+    """Replace the partitions of ``columns`` present in ``df`` (dynamic partition overwrite)."""
+    columns = [columns] if isinstance(columns, str) else columns
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+     .partitionBy(*columns).parquet(path))
+
+
+def table_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """The parquet table at ``source`` (a folder of files, or one file) read as a file stream.
+
+    The schema is the table's declared one, read from its footer; new files
+    dropped into the folder are picked up by later batches.
+    """
+    schema = spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_dir(spark, source):
+        return reader.parquet(source)
+    # A table kept as one file: watch its folder for that file name only.
+    folder, name = source.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 DERIVED = ("location_load", "late_by_day", "surge_counts")
@@ -131,7 +147,7 @@ class MeterFeed:
         per_day = per_hour.groupBy("building_id", F.to_date("ts").alias("_d")).agg(
             F.sum("_m").alias("messages"), F.sum("_late").alias("late"),
             F.count_if(F.col("_m") > 1).alias("corrected_hours"), F.max("_delay").alias("max_delay_hours"))
-        _overwrite_partitions(per_day.withColumnRenamed("_d", DAY), DAY, self.path("late_by_day"))
+        overwrite_partitions(per_day.withColumnRenamed("_d", DAY), DAY, self.path("late_by_day"))
 
     def _surge_counts(self, spark: SparkSession, rows: DataFrame) -> None:
         bucket = F.pmod(F.xxhash64("building_id"), F.lit(BUILDING_BUCKETS)).alias("bucket")
@@ -145,7 +161,7 @@ class MeterFeed:
         every = clean.select("building_id").distinct().join(counts, "building_id", "left").select(
             "building_id", F.coalesce("surge_count", F.lit(0)).cast("bigint").alias("surge_count"),
             F.coalesce("labelled_rows", F.lit(0)).cast("bigint").alias("labelled_rows"), bucket)
-        _overwrite_partitions(stable(every), "bucket", self.path("surge_counts"))
+        overwrite_partitions(stable(every), "bucket", self.path("surge_counts"))
 
     # Reading the kept tables.
 
@@ -177,15 +193,7 @@ def run_feed(spark: SparkSession, source: str, root: str | None = None, files_pe
     """
     root = root or f"{shared_folder(spark).rstrip('/')}/loadsurge-feeds/{uuid.uuid4().hex}"
     feed = MeterFeed(root, keep)
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if _is_dir(spark, source):
-        stream = reader.parquet(source)
-    else:
-        # A table kept as one file: watch its folder for that file name only.
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    query = (stream.writeStream.foreachBatch(feed.merge_batch)
+    query = (table_stream(spark, source, files_per_batch).writeStream.foreachBatch(feed.merge_batch)
              .option("checkpointLocation", feed.path("_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
