@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("meter_readings", "meter_uploads", "weather_lines", "weather_forecasts")
@@ -22,8 +24,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package from where the driver found it.
+
+    Jobs with pandas functions run them in Python workers, which start from
+    the environment the session hands them, not from the driver's
+    ``sys.path``.  On a cluster whose nodes do not share this folder, ship the
+    package with ``--py-files`` instead; the extra path is then unused.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the folder ``data_dir``."""
+    share_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
