@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, on the odd-rows tables and at sf0.01."""
+"""Each job against its reference SQL in DuckDB, on the odd-rows tables; the panel and labelling jobs also at sf0.01."""
 
 import pytest
 
@@ -51,3 +51,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql, key):
     assert_same(job(spark, odd), duck(odd, sql), key, rel=1e-7)
+
+
+AT_SCALE = [c for c in CASES if c[0] in (panel.clean_meter_panel, panel.build_surge_features,
+                                          panel.label_surges_three_hours, reports.surge_runs,
+                                          reports.baseline_audit, transforms.stratified_folds)]
+
+
+@pytest.mark.parametrize("job,sql,key", AT_SCALE, ids=[c[0].__name__ for c in AT_SCALE])
+def test_job_matches_sql_at_larger_scale(spark, sf01, job, sql, key):
+    assert_same(job(spark, sf01), duck(sf01, sql), key, rel=1e-7)
