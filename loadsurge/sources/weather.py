@@ -6,7 +6,8 @@ Line 1 is a header, data lines are ``day,HHMM,value``, and a marker line
 same file; lines before any marker belong to the first month of the path.
 
 A file has one marker per month, so each file's markers fit in one small
-array joined to its lines; no sort of the lines is needed.  The wide form is
+array, kept with the file's path parts in a one-row-per-file table joined to
+its lines; no sort of the lines is needed.  The wide form is
 one pivot aggregation keyed by site and hour, which keeps an hour that any
 variable has: the same rows as a full outer join of the four variables, in
 one shuffle.
@@ -32,22 +33,23 @@ def weather_points(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
     Lines with an empty value are dropped unless ``keep_empty``, which keeps
     them with a NULL value (the hour is present in the file).
     """
+    # One row per file: its path parts and its few month markers, gathered by
+    # one aggregation (combined map-side) and joined to the lines by path, so
+    # the path is parsed once per file and no sort of the lines is needed.
+    # A line takes the last marker above it, else the path's first month.
+    t = F.trim("line")
+    ym = F.concat(F.regexp_extract(t, _MARKER, 1), F.regexp_extract(t, _MARKER, 2))
+    mark = F.when(t.rlike(_MARKER), F.struct(F.col("line_no").alias("n"), ym.alias("ym")))
     p = F.col("path")
-    staged = lines.select(
-        "path", "line_no", F.trim("line").alias("_t"),
+    files = lines.groupBy("path").agg(F.sort_array(F.collect_list(mark)).alias("_marks")).select(
+        "path", "_marks",
         F.regexp_extract(p, _PATH, 1).alias("city"),
         F.regexp_extract(p, _PATH, 2).alias("district"),
         F.regexp_extract(p, _PATH, 3).alias("variable"),
         F.regexp_extract(p, _PATH, 4).alias("_first"),
     )
-    # A file has a marker per month: gather each file's few markers into one
-    # small array and join it to the lines by path, so no sort of the lines
-    # is needed; a line takes the last marker above it, else the path's month.
-    is_marker = F.col("_t").rlike(_MARKER)
-    ym = F.concat(F.regexp_extract("_t", _MARKER, 1), F.regexp_extract("_t", _MARKER, 2))
-    markers = staged.where(is_marker).groupBy("path").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("line_no").alias("n"), ym.alias("ym")))).alias("_marks"))
-    data = staged.where((F.col("line_no") > 1) & F.col("_t").rlike(_DATA)).join(markers, "path", "left")
+    staged = lines.select("path", "line_no", t.alias("_t"))
+    data = staged.where((F.col("line_no") > 1) & F.col("_t").rlike(_DATA)).join(files, "path", "left")
     above = F.filter(F.coalesce("_marks", F.array()), lambda mk: mk["n"] < F.col("line_no"))
     month = F.coalesce(F.try_element_at(above, F.lit(-1))["ym"], F.col("_first"))
     dated = data.withColumn("_ym", month)
