@@ -56,6 +56,12 @@ def score_counts(df: DataFrame, label: str = "label", score: str = "score", by:
         F.count_if(F.col(label)).alias("pos"), F.count_if(~F.col(label)).alias("neg"))
 
 
+def _class_totals(counts: DataFrame) -> tuple[int, int]:
+    """Positives and negatives summed over a table of ``pos``/``neg`` counts (one small job)."""
+    row = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    return int(row["p"] or 0), int(row["n"] or 0)
+
+
 def cumulative_from_top(counts: DataFrame, score: str = "score", by: list[str] | None = None) -> DataFrame:
     """Add ``tp``, ``fp``: positives and negatives with score at or above each distinct score."""
     if by:
@@ -112,8 +118,9 @@ def threshold_sweep(df: DataFrame, thresholds: list[float] = SWEEP_THRESHOLDS, l
         F.coalesce(F.sum("pos").over(from_top), F.lit(0)).alias("tp"),
         F.coalesce(F.sum("neg").over(from_top), F.lit(0)).alias("fp"),
     )
-    actual_pos = df.select(F.count_if(F.col(label))).scalar()
-    actual_neg = df.select(F.count_if(~F.col(label))).scalar()
+    # Totals read the same per-bucket aggregate, so its shuffle is reused.
+    actual_pos = per_bucket.select(F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint")).scalar()
+    actual_neg = per_bucket.select(F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint")).scalar()
     auc = roc_auc(df, label, score).select("auc").scalar()
     return (
         counts.withColumns({"actual_pos": actual_pos, "actual_neg": actual_neg, "roc_auc": auc})
@@ -145,10 +152,8 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score", drop_in
     origin = df.sparkSession.createDataFrame([(float("inf"), 0, 0)], "threshold double, tp long, fp long")
     allpts = origin.unionByName(pts.select("threshold", "tp", "fp"))
     ranked = with_position(allpts, [F.desc("threshold")], name="position", start=0)
-    ranked = ranked.withColumns({
-        "_P": df.select(F.count_if(F.col(label))).scalar(),
-        "_N": df.select(F.count_if(~F.col(label))).scalar(),
-    })
+    positives, negatives = _class_totals(cum)
+    ranked = ranked.withColumns({"_P": F.lit(positives), "_N": F.lit(negatives)})
     return ranked.select(
         "position", "threshold",
         _safe_ratio(F.col("fp"), F.col("_N"), None).alias("fpr"),
@@ -165,11 +170,9 @@ def gain_curve(roc: DataFrame) -> DataFrame:
 def per_score_rates(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """At each distinct score s (predicted = score >= s): tp, fp, fn, tn and the rates."""
     cum = cumulative_from_top(score_counts(df, label, score), score)
+    positives, negatives = _class_totals(cum)
     return (
-        cum.withColumns({
-            "_P": df.select(F.count_if(F.col(label))).scalar(),
-            "_N": df.select(F.count_if(~F.col(label))).scalar(),
-        })
+        cum.withColumns({"_P": F.lit(positives), "_N": F.lit(negatives)})
         .withColumns({"fn": F.col("_P") - F.col("tp"), "tn": F.col("_N") - F.col("fp")})
         .transform(with_rates)
         .withColumn("threshold", F.col(score))
