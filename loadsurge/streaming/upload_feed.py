@@ -91,7 +91,18 @@ class UploadFeed:
         return pruned.join(parts, ROW_PARTS, "left_semi")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Validate one micro-batch of uploads and merge its valid rows into the panel."""
+        """Validate one micro-batch of uploads and merge its valid rows into the panel.
+
+        The batch (at most ``files_per_batch`` files) is kept in memory while
+        its digests and its lines are read, instead of reading the files twice.
+        """
+        batch = batch.persist()
+        try:
+            self._merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         up.enable_charset(spark)
         # 1. Record the files and decide, per name and content, which upload counts.
