@@ -54,7 +54,7 @@ def chunks_of(text: str) -> list[str]:
 class WordBpe:
     """Encoder and decoder for one vocabulary; ``spec`` is the text of its JSON file."""
 
-    def __init__(self, spec: str, entries: int = 700_000):
+    def __init__(self, spec: str, entries: int = 450_000):
         loaded = json.loads(spec)
         model = loaded["model"]
         self.suffix = model["end_of_word_suffix"]
