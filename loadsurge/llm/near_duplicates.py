@@ -7,9 +7,12 @@ their order: the chance falls with edit distance, not just with common content.
 Texts that share a sketch are compared by aligning their shingles within a band
 as wide as the wanted similarity allows.
 
-Equal texts are one node.  In each set of texts with a common sketch one leader is
-compared with all others; those it is not linked to choose a new leader, until
-none is left.  Pairs therefore never multiply within a set.
+Equal texts are one node.  In each set of texts with a common sketch all are
+compared with one leader, the text that shares most sketches with others: of many
+edited copies that is the original, to which they are closer than to each other.
+Texts that this leaves apart are filed again under every pair of their sketches,
+which only close texts share, and choose new leaders until a round finds no link.
+Pairs therefore never multiply within a set.
 """
 
 from __future__ import annotations
@@ -159,32 +162,57 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, key: s
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.select("key", content(F.col("text")).alias("content"), "text")
     nodes = stable(rows.groupBy("content").agg(F.min("key").alias("first")))
-    sketches = map_slices(rows.select("content", "text"), "text", _sketched, "content binary, sketches array<long>")
-    filed = sketches.select("content", F.explode("sketches").alias("sketch")).distinct()
-    waiting = stable(_shared(stable(filed)))
-    texts = links = None
+    sketches = stable(map_slices(rows.select("content", "text"), "text", _sketched, "content binary, sketches array<long>")
+                      .dropDuplicates(["content"]))
+    waiting = stable(_shared(sketches.select("content", F.explode("sketches").alias("sketch")).distinct()))
+    groups = nodes.select("content", F.col("first").alias("group_id"))
+    if not waiting.isEmpty():
+        involved = nodes.join(waiting.select("content").distinct(), "content", "left_semi").toDF("_content", "_first")
+        # one row for each text, so that a text with many copies is not gathered in one task
+        chosen = rows.join(involved, (F.col("content") == F.col("_content")) & F.col("key").eqNullSafe(F.col("_first")))
+        chosen = map_slices(chosen.select("content", "text"), "text", _shingled, "content binary, shingles binary")
+        links = _links(waiting, sketches, stable(chosen.dropDuplicates(["content"])), similarity)
+        rooted = _rooted(nodes, components(links))
+        groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("group_id")), "root").select("content", "group_id")
+    return rows.select("key", "content").join(groups, "content").select(F.col("key").alias(key), "group_id")
+
+
+def _links(waiting: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Verified links ``a``-``b`` among the texts ``waiting`` under their sketches."""
+    led = _led(waiting)
+    links = stable(_verify(led.select(F.col("content").alias("a"), "b").distinct(), texts, similarity))
+    rooted = stable(_rooted(waiting, components(links)))
+    apart = rooted.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    left = rooted.join(apart, "sketch", "left_semi").select("content", "root").distinct()
+    # sketches are drawn independently, so two texts that share a pair of them are close
+    pairs = F.flatten(F.transform("sketches", lambda x, i: F.transform(
+        F.slice("sketches", i + 2, F.lit(SKETCHES)), lambda y: F.xxhash64(x, y))))
+    filed = left.join(sketches, "content").select("content", "root", F.explode(pairs).alias("sketch")).distinct()
+    apart = filed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    waiting = stable(filed.join(apart, "sketch", "left_semi").select("content", "sketch"))
     while not waiting.isEmpty():
-        leaders = waiting.groupBy("sketch").agg(F.min("content").alias("b"))
-        led = waiting.join(leaders, "sketch").filter("content <> b")
-        if texts is None:
-            involved = nodes.join(waiting.select("content").distinct(), "content", "left_semi")
-            involved = involved.toDF("_content", "_first")
-            # one row for each text, so that a text with many copies is not gathered in one task
-            chosen = rows.join(involved, (F.col("content") == F.col("_content")) & F.col("key").eqNullSafe(F.col("_first")))
-            chosen = chosen.select("content", "text")
-            texts = stable(map_slices(chosen, "text", _shingled, "content binary, shingles binary").dropDuplicates(["content"]))
-        pairs = led.select(F.col("content").alias("a"), "b").distinct()
-        found = stable(_verify(pairs, texts, similarity))
-        links = found if links is None else links.union(found)
+        led = stable(_led(waiting))
+        found = stable(_verify(led.select(F.col("content").alias("a"), "b").distinct(), texts, similarity))
+        if found.isEmpty():
+            break
+        links = links.union(found)
         rest = led.join(found.withColumnRenamed("a", "content"), ["content", "b"], "left_anti").select("content", "sketch")
         waiting = stable(_shared(rest))
-    if links is None:
-        return rows.join(nodes, "content").select(F.col("key").alias(key), F.col("first").alias("group_id"))
-    roots = components(links)
-    rooted = nodes.join(roots.withColumnRenamed("node", "content"), "content", "left")
-    rooted = rooted.select("content", "first", F.coalesce("root", "content").alias("root"))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("group_id")), "root").select("content", "group_id")
-    return rows.select("key", "content").join(groups, "content").select(F.col("key").alias(key), "group_id")
+    return links
+
+
+def _led(waiting: DataFrame) -> DataFrame:
+    """Each row's leader ``b`` under its sketch; leaders' own rows are left out."""
+    sizes = waiting.groupBy("sketch").agg(F.count("*").alias("n"))
+    company = waiting.join(sizes, "sketch").groupBy("content").agg(F.sum("n").alias("n"))
+    ranked = waiting.join(company, "content").groupBy("sketch").agg(F.max(F.struct("n", "content")).alias("best"))
+    return waiting.join(ranked.select("sketch", F.col("best.content").alias("b")), "sketch").filter("content <> b")
+
+
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with the root of their component; a text without links is its own."""
+    joined = rows.join(roots.withColumnRenamed("node", "content"), "content", "left")
+    return joined.withColumn("root", F.coalesce("root", "content"))
 
 
 def _shared(filed: DataFrame) -> DataFrame:
