@@ -179,34 +179,37 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, key: s
 
 def _links(waiting: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Verified links ``a``-``b`` among the texts ``waiting`` under their sketches."""
-    led = _led(waiting)
+    led = _led(waiting.withColumn("root", F.col("content")))
     links = stable(_verify(led.select(F.col("content").alias("a"), "b").distinct(), texts, similarity))
-    rooted = stable(_rooted(waiting, components(links)))
-    apart = rooted.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    left = rooted.join(apart, "sketch", "left_semi").select("content", "root").distinct()
+    left = _apart(stable(_rooted(waiting, components(links)))).select("content", "root").distinct()
     # sketches are drawn independently, so two texts that share a pair of them are close
     pairs = F.flatten(F.transform("sketches", lambda x, i: F.transform(
-        F.slice("sketches", i + 2, F.lit(SKETCHES)), lambda y: F.xxhash64(x, y))))
-    filed = left.join(sketches, "content").select("content", "root", F.explode(pairs).alias("sketch")).distinct()
-    apart = filed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    waiting = stable(filed.join(apart, "sketch", "left_semi").select("content", "sketch"))
+        F.array(*[F.lit(n) for n in (1, 2, 3)]), lambda n: F.xxhash64(x, F.get("sketches", (i + n) % F.size("sketches")), n))))
+    waiting = stable(_apart(left.join(sketches, "content").select("content", "root", F.explode(pairs).alias("sketch")).distinct()))
     while not waiting.isEmpty():
         led = stable(_led(waiting))
         found = stable(_verify(led.select(F.col("content").alias("a"), "b").distinct(), texts, similarity))
         if found.isEmpty():
             break
         links = links.union(found)
-        rest = led.join(found.withColumnRenamed("a", "content"), ["content", "b"], "left_anti").select("content", "sketch")
-        waiting = stable(_shared(rest))
+        rest = led.join(found.withColumnRenamed("a", "content"), ["content", "b"], "left_anti")
+        waiting = stable(_apart(rest.select("content", "root", "sketch")))
     return links
 
 
+def _apart(filed: DataFrame) -> DataFrame:
+    """Rows whose sketch is shared by texts of several components."""
+    several = filed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    return filed.join(several, "sketch", "left_semi")
+
+
 def _led(waiting: DataFrame) -> DataFrame:
-    """Each row's leader ``b`` under its sketch; leaders' own rows are left out."""
+    """Each row's leader ``b`` under its sketch, for rows that are not in the leader's component yet."""
     sizes = waiting.groupBy("sketch").agg(F.count("*").alias("n"))
     company = waiting.join(sizes, "sketch").groupBy("content").agg(F.sum("n").alias("n"))
-    ranked = waiting.join(company, "content").groupBy("sketch").agg(F.max(F.struct("n", "content")).alias("best"))
-    return waiting.join(ranked.select("sketch", F.col("best.content").alias("b")), "sketch").filter("content <> b")
+    best = waiting.join(company, "content").groupBy("sketch").agg(F.max(F.struct("n", "content", "root")).alias("best"))
+    led = waiting.join(best.select("sketch", F.col("best.content").alias("b"), F.col("best.root").alias("_root")), "sketch")
+    return led.filter("root <> _root").drop("_root")
 
 
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -129,9 +129,12 @@ def telling_features(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
     if not 0 < share < 1:
         return set()
     documents = (Counter(), Counter())
-    for words, label in zip(texts, toxic):
-        documents[int(label)].update({f for w in set(words) for f in features(w)})
-    bound = np.log(len(documents[1]) + len(documents[0]) + 1) + 2
+    for words in (w for w, label in zip(texts, toxic) if label):
+        documents[1].update({f for w in set(words) for f in features(w)})
+    bound = np.log(2 * len(documents[1]) + 1) + 2
+    several = {f for f, n in documents[1].items() if n > 2}  # no other can be surprising, so no other is counted
+    for words in (w for w, label in zip(texts, toxic) if not label):
+        documents[0].update(several.intersection(f for w in set(words) for f in features(w)))
     candidates = _surprising(documents, share, bound)
     contexts: tuple[set, set] = (set(), set())
     for words, label in zip(texts, toxic):
