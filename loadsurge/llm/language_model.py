@@ -84,7 +84,7 @@ class Model:
     @property
     def rare_mass(self) -> float:
         """Denominator of a rare word's share among rare words, one unseen word included."""
-        return self.tokens - float(self.counts.sum()) + self.distinct - len(self.counts) + 1
+        return self.tokens - float(self.counts.sum()) + self.distinct - int(np.count_nonzero(self.counts)) + 1
 
     def numbering(self) -> tuple[int, dict[int, int]]:
         return hash((self.tokens, self.distinct, len(self.frequent))), {int(h): i for i, h in enumerate(self.frequent)}
