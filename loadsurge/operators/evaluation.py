@@ -80,7 +80,7 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: list[
     cum = cumulative_from_top(score_counts(df, label, score, by), score, by)
     counts = [F.count_if(F.col(label)).alias("positives"), F.count_if(~F.col(label)).alias("negatives")]
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("_won") / (F.col("positives") * F.col("negatives")))
+                 F.col("_won") / (F.col("positives").cast("double") * F.col("negatives")))
     if by:
         totals = df.groupBy(*by).agg(*counts)
         won = F.col("pos") * (F.col("negatives") - F.col("fp") + F.col("neg") / 2.0)
@@ -89,8 +89,9 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: list[
     # Over all rows: sum_s pos_s * (N - fp_s + neg_s / 2) = P*N - sum(pos*fp) + sum(pos*neg)/2.
     sums = cum.agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("pos") * F.col("fp")).alias("_pf"), F.sum(F.col("pos") * F.col("neg")).alias("_pn"))
-    won = F.col("positives") * F.col("negatives") - F.col("_pf") + F.col("_pn") / 2.0
+        F.sum(F.col("pos").cast("double") * F.col("fp")).alias("_pf"),
+        F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_pn"))
+    won = F.col("positives").cast("double") * F.col("negatives") - F.col("_pf") + F.col("_pn") / 2.0
     return sums.select(
         F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),

@@ -86,13 +86,13 @@ def forecast_per_building(rows: DataFrame, regressors: list[str]) -> DataFrame:
     """Fit and evaluate the additive model for every building of ``rows``.
 
     ``rows`` holds ``building_id, ts, y, is_test`` and the regressor columns;
-    buildings without training rows are left out.
+    rows of buildings without training rows have null model columns.
     """
     cols = ["building_id", "ts", "y", "is_test", *regressors]
 
     def one(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf["is_test"].all():
-            return pd.DataFrame(columns=[c.split()[0] for c in FORECAST_SCHEMA.split(", ")])
+            return pdf.reindex(columns=[c.split()[0] for c in FORECAST_SCHEMA.split(", ")])
         return fit_additive(pdf, regressors)
 
     return rows.select(*cols).groupBy("building_id").applyInPandas(one, FORECAST_SCHEMA)

@@ -234,9 +234,10 @@ def interpolate_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = p.withColumn("_pos", F.row_number().over(w))
     known = F.when(F.col("kwh").isNotNull(), F.struct(F.col("_pos").alias("p"), F.col("kwh").alias("v")))
     before = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(0, Window.unboundedFollowing)
+    # the next known value is the last one seen when reading backwards
+    after = Window.partitionBy("building_id").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, 0)
     nb = pos.withColumns({"_prev": F.last(known, ignorenulls=True).over(before),
-                          "_next": F.first(known, ignorenulls=True).over(after)})
+                          "_next": F.last(known, ignorenulls=True).over(after)})
     interp = F.col("_prev.v") + (F.col("_next.v") - F.col("_prev.v")) * (
         (F.col("_pos") - F.col("_prev.p")) / (F.col("_next.p") - F.col("_prev.p")))
     filled = (F.when(F.col("kwh").isNotNull(), F.col("kwh"))
