@@ -80,15 +80,17 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int, bits: int) -> DataFram
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("id", "neighbour", "distance", "rank")
 
 
-def segment_bits(rows: int) -> int:
-    """Bits a segment for which a value is shared by about one of ``rows`` codes."""
-    return min(16, max(4, int(math.log2(rows + 1))))
+def segment_bits(rows: int, dimensions: int) -> int:
+    """Bits of segments of equal width whose values are each shared by about one of ``rows`` codes."""
+    segments = max(1, round(dimensions / math.log2(rows + 2)))
+    return min(16, max(1, math.ceil(dimensions / segments)))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten nearest vectors by sign code of every vector whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    bits = segment_bits(vectors.count())
+    size = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    bits = segment_bits(*size)
     codes = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding"), bits).alias("code"))
     found = nearest(codes, codes.filter(F.col("id") % 100 == 0), k, bits)
     return found.withColumnRenamed("id", "vec_id")
