@@ -28,7 +28,7 @@ _DATA = r"^(\d+),(\d+),(.*)$"
 
 
 def weather_points(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """``(city, district, variable, ts, value, line_no)`` of the data lines.
+    """``(city, district, variable, ts, value, path, line_no)`` of the data lines.
 
     Lines with an empty value are dropped unless ``keep_empty``, which keeps
     them with a NULL value (the hour is present in the file).
@@ -59,7 +59,7 @@ def weather_points(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.substring("_ym", 1, 4).cast("int"), F.substring("_ym", 5, 2).cast("int"),
         F.regexp_extract("_t", _DATA, 1).cast("int"), (hhmm / 100).cast("int"), hhmm % 100, F.lit(0))
     out = dated.select("city", "district", "variable", ts.alias("ts"),
-                       F.when(raw_value != "", raw_value.try_cast("double")).alias("value"), "line_no")
+                       F.when(raw_value != "", raw_value.try_cast("double")).alias("value"), "path", "line_no")
     return out if keep_empty else out.where(raw_value != "")
 
 
@@ -77,3 +77,14 @@ def merge_weather_wide(lines: DataFrame) -> DataFrame:
         "city", "district", "ts", F.month("ts").alias("month"), F.dayofmonth("ts").alias("day"),
         F.hour("ts").alias("hour"), *[F.col(k).alias(v) for k, v in VARIABLES.items()],
     ).select("city", "district", "ts", "month", "day", "hour", "temp_c", "precip_mm", "humidity_pct", "wind_ms")
+
+
+def station_hours(lines: DataFrame) -> DataFrame:
+    """One row per ``location`` (``city/district``) and hour with its station's temperature, rain, humidity and wind.
+
+    An hour given several times takes the last value by path, then line.
+    """
+    points = weather_points(lines).where(F.col("value").isNotNull())
+    wide = points.groupBy(F.concat_ws("/", "city", "district").alias("location"), "ts").pivot(
+        "variable", list(VARIABLES)).agg(F.max_by("value", F.struct("path", "line_no")))
+    return wide.select("location", "ts", *[F.col(k).alias(v) for k, v in VARIABLES.items()])
