@@ -19,18 +19,18 @@ def merge_uploads(panel: DataFrame, parsed: DataFrame, homes: DataFrame | None =
     """Merge parsed upload rows into the panel: per building and hour the latest received row wins.
 
     On equal ``received_at`` the upload wins, and among uploads the larger
-    ``upload_id``.  Upload rows take the building's most frequent panel
+    ``upload_id``, then the later line.  Upload rows take the building's most frequent panel
     location, taken from ``homes`` (``building_id, location``) when given,
     else from ``panel``.  One aggregation shuffle on the key does the whole
     merge.
     """
     values = [c for c in PANEL_COLUMNS if c not in ("building_id", "ts", "received_at", "location")]
     from_panel = panel.select("building_id", "ts", "location", *values, "received_at",
-                              F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("upload_id"))
+                              F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("upload_id"), F.lit(None).cast("int").alias("line_no"))
     from_uploads = parsed.select("building_id", "ts", F.lit(None).cast("string").alias("location"), *values,
-                                 "received_at", F.lit(1).alias("_src"), "upload_id")
+                                 "received_at", F.lit(1).alias("_src"), "upload_id", "line_no")
     both = from_panel.unionByName(from_uploads)
-    order = F.struct("received_at", "_src", F.coalesce("upload_id", F.lit(-1)))
+    order = F.struct("received_at", "_src", F.coalesce("upload_id", F.lit(-1)), F.coalesce("line_no", F.lit(-1)))
     row = F.struct("location", *values, "received_at", "_src")
     won = both.groupBy("building_id", "ts").agg(F.max_by(row, order).alias("_w")).select(
         "building_id", "ts", "_w.*")
