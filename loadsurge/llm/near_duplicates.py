@@ -10,9 +10,13 @@ as wide as the wanted similarity allows.
 Equal texts are one node.  In each set of texts with a common sketch all are
 compared with one leader, the text that shares most sketches with others: of many
 edited copies that is the original, to which they are closer than to each other.
-Texts that this leaves apart are filed again under every pair of their sketches,
-which only close texts share, and choose new leaders until a round finds no link.
-Pairs therefore never multiply within a set.
+
+Texts that this leaves apart are filed again under their rarest shingles, so many
+that two similar texts must have one of them in common; a passage that many texts
+quote is not among these.  Each set again compares some of its texts with all
+others, but a text leaves the set only when it has met everyone there, and the
+rounds go on until no set holds texts of two groups.  So every similar pair that
+shares a sketch ends up in one group, and few pairs are compared for it.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 KEPT = 5  # shingles in a sketch
+LEADERS = 8  # texts of a set that meet all others in the first round, twice as many in each later one
+_BUCKET_BITS = 18
 _SEEDS = np.random.default_rng(20240601).integers(1, 2**63, SKETCHES, dtype="uint64")
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _EDGES = regex.compile(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$")
@@ -67,8 +73,8 @@ def shingles(text: str) -> np.ndarray:
     return found
 
 
-def sketch(found: np.ndarray) -> np.ndarray:
-    """One hash a sketch: its smallest shingles, repeats numbered, in the order of the text."""
+def numbered(found: np.ndarray) -> np.ndarray:
+    """The shingles with repeated ones told apart by their number."""
     order = np.argsort(found, kind="stable")
     ranked = found[order]
     fresh = np.append(True, ranked[1:] != ranked[:-1])
@@ -77,6 +83,12 @@ def sketch(found: np.ndarray) -> np.ndarray:
         number = np.arange(len(found)) - np.repeat(begins, np.diff(np.append(begins, len(found))))
         found = found.copy()
         found[order] += number.astype("uint64") * _MIX
+    return found
+
+
+def sketch(found: np.ndarray) -> np.ndarray:
+    """One hash a sketch: its smallest shingles, repeats numbered, in the order of the text."""
+    found = numbered(found)
     mixed = (found[None, :] ^ _SEEDS[:, None]) * _MIX
     mixed ^= mixed >> np.uint64(31)
     mixed *= _STEP
@@ -88,6 +100,17 @@ def sketch(found: np.ndarray) -> np.ndarray:
     return total.view("int64")
 
 
+def rarest(found: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarray:
+    """The rarest shingles, repeats numbered: so many that two similar texts have one of them in common.
+
+    Similar texts share at least ``similarity`` of the shingles of each, so the
+    first of these in any order common to all texts is among those returned.
+    """
+    keys = numbered(found.astype("uint64"))
+    order = np.lexsort((keys, counts[found >> np.uint32(32 - _BUCKET_BITS)]))
+    return keys[order[: len(found) - int(np.ceil(similarity * len(found) - 1e-9)) + 1]].view("int64")
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     """Whether the aligned shingles are at least ``similarity`` of all shingles of both texts.
 
@@ -171,45 +194,93 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, key: s
         # one row for each text, so that a text with many copies is not gathered in one task
         chosen = rows.join(involved, (F.col("content") == F.col("_content")) & F.col("key").eqNullSafe(F.col("_first")))
         chosen = map_slices(chosen.select("content", "text"), "text", _shingled, "content binary, shingles binary")
-        links = _links(waiting, sketches, stable(chosen.dropDuplicates(["content"])), similarity)
+        links = _links(waiting, stable(chosen.dropDuplicates(["content"])), similarity)
         rooted = _rooted(nodes, components(links))
         groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("group_id")), "root").select("content", "group_id")
     return rows.select("key", "content").join(groups, "content").select(F.col("key").alias(key), "group_id")
 
 
-def _links(waiting: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Verified links ``a``-``b`` among the texts ``waiting`` under their sketches."""
-    led = _led(waiting.withColumn("root", F.col("content")))
+def _links(waiting: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Verified links ``a``-``b`` that join all similar texts among those ``waiting`` under a common sketch."""
+    led = _led(waiting)
     links = stable(_verify(led.select(F.col("content").alias("a"), "b").distinct(), texts, similarity))
-    left = _apart(stable(_rooted(waiting, components(links)))).select("content", "root").distinct()
-    # sketches are drawn independently, so two texts that share a pair of them are close
-    pairs = F.flatten(F.transform("sketches", lambda x, i: F.transform(
-        F.array(*[F.lit(n) for n in (1, 2, 3)]), lambda n: F.xxhash64(x, F.get("sketches", (i + n) % F.size("sketches")), n))))
-    waiting = stable(_apart(left.join(sketches, "content").select("content", "root", F.explode(pairs).alias("sketch")).distinct()))
+    rooted = stable(_rooted(waiting, components(links)))
+    left = stable(_apart(rooted).select("content", "root").distinct())
+    if left.isEmpty():
+        return links
+    waiting = stable(_apart(_filed(left, texts, similarity)))
+    leaders = LEADERS
     while not waiting.isEmpty():
-        led = stable(_led(waiting))
-        found = stable(_verify(led.select(F.col("content").alias("a"), "b").distinct(), texts, similarity))
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        rest = led.join(found.withColumnRenamed("a", "content"), ["content", "b"], "left_anti")
-        waiting = stable(_apart(rest.select("content", "root", "sketch")))
+        leading = stable(_leading(waiting, leaders))
+        met = waiting.join(leading.select("sketch", F.col("content").alias("b"), F.col("root").alias("_root"), F.col("size").alias("_size")), "sketch")
+        met = met.filter((F.col("root") != F.col("_root")) & (F.least("size", "_size") >= similarity * F.greatest("size", "_size") - 1e-6))
+        pairs = met.select(F.least("content", "b").alias("a"), F.greatest("content", "b").alias("b")).distinct()
+        found = stable(_verify(pairs, texts, similarity))
+        waiting = waiting.join(leading.select("sketch", "content"), ["sketch", "content"], "left_anti")
+        if not found.isEmpty():
+            links = links.union(found)
+            waiting = _rooted(waiting.drop("root"), components(links))
+        waiting = stable(_apart(waiting))
+        leaders *= 2
     return links
 
 
+def _filed(left: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The texts ``left`` under each of their rarest shingles, with their number of shingles as ``size``."""
+    rows = left.join(texts, "content").select("content", "root", "shingles")
+    counts = _counts(rows)
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [np.frombuffer(x, "uint32") for x in batch.column(2).to_pylist()]
+        keys = [rarest(x, counts, similarity) for x in found]
+        places = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
+        sizes = pa.array([len(x) for x in found], "int32").take(places)
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(places), batch.column(1).take(places), sizes, pa.array(np.concatenate(keys))],
+            ["content", "root", "size", "sketch"])
+
+    return stable(map_slices(rows, "shingles", run, "content binary, root binary, size int, sketch long"))
+
+
+def _counts(rows: DataFrame) -> np.ndarray:
+    """How many ``shingles`` fall into each of a fixed number of buckets."""
+    def run(batches):
+        total = np.zeros(1 << _BUCKET_BITS, "int64")
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch.column(0).to_pylist()), "uint32")
+            total += np.bincount(found >> np.uint32(32 - _BUCKET_BITS), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+    summed = rows.select("shingles").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << _BUCKET_BITS, "int64")
+    counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
+    return counts
+
+
 def _apart(filed: DataFrame) -> DataFrame:
     """Rows whose sketch is shared by texts of several components."""
     several = filed.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    return filed.join(several, "sketch", "left_semi")
+    return filed.join(several.select("sketch"), "sketch", "left_semi")
 
 
 def _led(waiting: DataFrame) -> DataFrame:
-    """Each row's leader ``b`` under its sketch, for rows that are not in the leader's component yet."""
+    """Each row's leader ``b`` under its sketch, for all rows but the leader's."""
     sizes = waiting.groupBy("sketch").agg(F.count("*").alias("n"))
     company = waiting.join(sizes, "sketch").groupBy("content").agg(F.sum("n").alias("n"))
-    best = waiting.join(company, "content").groupBy("sketch").agg(F.max(F.struct("n", "content", "root")).alias("best"))
-    led = waiting.join(best.select("sketch", F.col("best.content").alias("b"), F.col("best.root").alias("_root")), "sketch")
-    return led.filter("root <> _root").drop("_root")
+    best = waiting.join(company, "content").groupBy("sketch").agg(F.max(F.struct("n", "content")).alias("best"))
+    return waiting.join(best.select("sketch", F.col("best.content").alias("b")), "sketch").filter("content <> b")
+
+
+def _leading(waiting: DataFrame, leaders: int) -> DataFrame:
+    """Up to ``leaders`` rows of each sketch, none of them from the component that has most texts there."""
+    parts = waiting.groupBy("sketch", "root").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("sketch").agg(F.max(F.struct("n", "root"))["root"].alias("_largest"))
+    others = waiting.join(largest, "sketch").filter("root <> _largest")
+    # the same order under every sketch, so that a text leads wherever it can and its pairs coincide
+    chance = F.xxhash64("content")
+    chosen = others.groupBy("sketch", F.pmod(chance, F.lit(leaders))).agg(F.max(F.struct(chance.alias("_chance"), "content", "root", "size")).alias("best"))
+    return chosen.select("sketch", "best.content", "best.root", "best.size")
 
 
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -58,3 +58,28 @@ def test_near_copies_share_a_group(spark):
     found = sorted((r.doc_id, r.group_id) for r in near_duplicates.near_duplicates(df).collect())
     assert found == [(3, 3), (4, 4), (5, 3), (6, 6), (7, 6), (8, 8), (8, 8), (9, 3)]
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_copies_of_copies_share_a_group(spark):
+    """Families in which each text is an edited copy of a random earlier one, and strangers that quote one passage."""
+    draw = random.Random(3)
+
+    def word():
+        return f"w{draw.randrange(10**6)}"
+
+    family = [[word() for _ in range(200)]]
+    while len(family) < 500:
+        family.append(list(draw.choice(family)))
+        for at in draw.sample(range(200), 4):
+            family[-1][at] = word()
+    passage = [word() for _ in range(100)]
+    family += [passage + [word() for _ in range(60)] for _ in range(100)]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(family)], "doc_id long, text string")
+    group = dict(near_duplicates.near_duplicates(df).collect())
+    found = [near_duplicates.shingles(" ".join(t)) for t in family]
+    sketches = [near_duplicates.sketch(f) for f in found]
+    for i in range(len(family)):
+        for j in range(i):
+            if group[i] != group[j] and (sketches[i] == sketches[j]).any():
+                assert not near_duplicates.aligned(found[i], found[j], 0.8), (i, j)
+    assert all(group[i] == i for i in range(500, 600))
