@@ -1,6 +1,7 @@
 """Address, quality and licence rules against plain versions in Python."""
 
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -58,3 +59,18 @@ def test_licences(spark):
             (5, f"{known['mit-notice']} {known['mit-grant']}"), (6, f"A. {known['mit-grant']} B. {known['mit-notice']}")]
     found = licences.find(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.licence, r.mention, r.sentence) for r in found} == {(1, "MIT", "reference", 1), (6, "MIT", "text", 1)}
+
+
+def test_wrapped_licences(spark):
+    known = licences.SENTENCES
+    comment = lambda *names: "\n#\n".join(textwrap.fill(known[n], 72, initial_indent="# ", subsequent_indent="# ") for n in names)
+    bsd = ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is"]
+    named = comment(*bsd).replace("the copyright holder", "Example Inc.")  # a holder made up for the test
+    apache = comment("apache-notice", "apache-copy", "as-is").replace("License at", "License at\n#\n#    ").replace("http:", "https:")
+    rows = [(1, "MIT License\n" + comment("mit-grant", "mit-notice")), (2, apache), (3, comment("gpl-free")), (4, named),
+            (5, comment(*bsd[:3], bsd[4])), (6, comment("mpl2-notice")), (7, comment("gpl2-free")), (8, "Released under the MIT License and others.")]
+    found = licences.find(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence, r.mention, r.sentence) for r in found} == {
+        (1, "MIT", "reference", 0), (1, "MIT", "text", 1), (2, "Apache-2.0", "notice", 0), (2, "Apache-2.0", "full notice", 0),
+        (3, "GPL-3.0-or-later", "notice", 0), (4, "BSD-3-Clause", "text", 0), (5, "BSD-2-Clause", "text", 0),
+        (6, "MPL-2.0", "notice", 0), (7, "GPL-2.0-or-later", "notice", 0)}
