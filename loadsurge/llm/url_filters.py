@@ -47,7 +47,9 @@ def site_rule(verdict: str, site: str) -> UrlRule:
 #: Gambling and tracking hosts, whatever site or language they are under.
 UNWANTED = (
     UrlRule("gambling: casino", "block", r"^[^/]*\bcasino\b", ("casino",)),
-    UrlRule("gambling: bets", "block", r"^[^/]*\b(?:free|online|sports?)-?bets\b", ("bets",)),
+    UrlRule("gambling: bets", "block", r"^[^/]*\b(?:free|online|sports?)-bets\b", ("bets",)),
+    # without a hyphen each spelling is a word of its own
+    *(UrlRule("gambling: bets", "block", rf"^[^/]*\b{word}\b", (word,)) for word in ("freebets", "onlinebets", "sportbets", "sportsbets")),
     UrlRule("tracking: ads", "block", r"^[^/]*\bads[-.](?:track|serve|click)", ("ads",)),
 )
 #: Site policy of the crawl: what is taken from which hosts.

@@ -46,6 +46,9 @@ def test_policies_and_ablation(spark):
     ("http://notexample.org/es/", ("notexample.org", "/es/", "org/", "allow")),
     ("https://casino-win.b.com/fr/", ("casino-win.b.com", "/fr/", "com/fr/", "allow")),
     ("https://casino-win.b.com/en/", ("casino-win.b.com", "/en/", None, "block")),
+    ("http://free-bets.example.net/x", ("free-bets.example.net", "/x", None, "block")),
+    ("http://freebets.example.net/x", ("freebets.example.net", "/x", None, "block")),
+    ("http://www.sportsbets.example.net/x", ("www.sportsbets.example.net", "/x", None, "block")),
 ])
 def test_addresses(spark, url, expected):
     df = spark.createDataFrame([(url, "x")], "url string, rule string")
