@@ -38,6 +38,7 @@ SIMILARITY = 0.8
 SKETCHES = 16
 KEPT = 5  # shingles in a sketch
 LEADERS = 8  # texts of a set that meet all others in the first round, twice as many in each later one
+SHORT = 40  # up to so many shingles a text is also filed under single ones
 _BUCKET_BITS = 18
 _SEEDS = np.random.default_rng(20240601).integers(1, 2**63, SKETCHES, dtype="uint64")
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -111,6 +112,19 @@ def rarest(found: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarr
     return keys[order[: len(found) - int(np.ceil(similarity * len(found) - 1e-9)) + 1]].view("int64")
 
 
+def filed(found: np.ndarray, similarity: float) -> np.ndarray:
+    """The sketches of a text, and for a short one single shingles too.
+
+    Two short texts may be similar and yet have no sketch in common, as one more
+    shingle changes many sketches; of the single ones they always share one.
+    """
+    if not len(found):
+        return np.zeros(0, "int64")
+    if len(found) > SHORT:
+        return sketch(found)
+    return np.append(sketch(found), rarest(found.astype("uint32"), np.zeros(1 << _BUCKET_BITS, "int64"), similarity))
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     """Whether the aligned shingles are at least ``similarity`` of all shingles of both texts.
 
@@ -151,9 +165,9 @@ def content(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def _sketched(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _sketched(batch: pa.RecordBatch, similarity: float) -> pa.RecordBatch:
     ids, texts = batch.columns
-    found = [sketch(s) if len(s := shingles(t)) else np.zeros(0, "int64") for t in texts.to_pylist()]
+    found = [filed(shingles(t), similarity) for t in texts.to_pylist()]
     offsets = pa.array(np.cumsum([0, *map(len, found)], dtype="int32"))
     return pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found)))], ["content", "sketches"])
 
@@ -185,7 +199,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, key: s
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.select("key", content(F.col("text")).alias("content"), "text")
     nodes = stable(rows.groupBy("content").agg(F.min("key").alias("first")))
-    sketches = stable(map_slices(rows.select("content", "text"), "text", _sketched, "content binary, sketches array<long>")
+    sketches = stable(map_slices(rows.select("content", "text"), "text", lambda batch: _sketched(batch, similarity), "content binary, sketches array<long>")
                       .dropDuplicates(["content"]))
     waiting = stable(_shared(sketches.select("content", F.explode("sketches").alias("sketch")).distinct()))
     groups = nodes.select("content", F.col("first").alias("group_id"))

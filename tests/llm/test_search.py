@@ -83,3 +83,11 @@ def test_copies_of_copies_share_a_group(spark):
             if group[i] != group[j] and (sketches[i] == sketches[j]).any():
                 assert not near_duplicates.aligned(found[i], found[j], 0.8), (i, j)
     assert all(group[i] == i for i in range(500, 600))
+
+
+def test_short_near_copies_share_a_group(spark):
+    words = "one two three four five six seven eight nine".split()
+    rows = [(1, " ".join(words)), (2, " ".join(words[:8])), (3, " ".join(words[:6]))]
+    assert not set(near_duplicates.sketch(near_duplicates.shingles(rows[0][1]))) & set(near_duplicates.sketch(near_duplicates.shingles(rows[1][1])))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert dict(near_duplicates.near_duplicates(df).collect()) == {1: 1, 2: 1, 3: 3}
