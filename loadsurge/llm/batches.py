@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -27,6 +28,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, budget: int) -> Itera
         yield batch.slice(start)
 
 
+def by_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """How to follow sequences side by side that lie one after another in an array.
+
+    Their order with the longest first, their starts in this order, and how many
+    of them go on at each step.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    starts = (np.cumsum(lengths) - lengths)[order]
+    going = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), "right")
+    return order, starts, going.tolist()
+
+
 def map_slices(
     df: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, budget: int = 8 << 20
 ) -> DataFrame:

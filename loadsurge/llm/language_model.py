@@ -5,7 +5,8 @@ one in ``2**20`` tokens, a million words at most, are symbols of their own and a
 held by every worker; all rarer words share one symbol, and their own counts are
 joined in when texts are scored.  Latent states start from a small sample and are
 then re-estimated by Baum-Welch on all training texts: each task returns its
-expected counts, Spark adds them up, and the next pass uses the new model.  The
+expected counts over whole texts, Spark adds them up, and the next pass uses the new
+model.  The
 scaled forward recursion over a text gives its exact likelihood.
 
 Words are known by 62-bit hashes.
@@ -22,14 +23,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsurge.llm.batches import map_slices, slices
+from loadsurge.llm.batches import by_step, map_slices, slices
 from loadsurge.operators.ordering import stable
 from loadsurge.sources.tables import read_table
 
 STATES = 8
 SHARE = 1 << 20  # a word with one in SHARE tokens or more has its own symbol
 LEAST = 3  # occurrences of such a word; rarer ones show what unseen words are like
-STRETCH = 256  # words that Baum-Welch follows at a time
 _BIT = 1 << 62
 
 
@@ -96,19 +96,11 @@ def symbols(parts: list[np.ndarray], end: int) -> np.ndarray:
     return np.where(joined > end, end + 1, joined)
 
 
-def _layout(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Longest sequences first: their order, starts, and how many go on at each step."""
-    order = np.argsort(-lengths, kind="stable")
-    starts = (np.cumsum(lengths) - lengths)[order]
-    going = len(lengths) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), "right")
-    return order, starts, going
-
-
 def likelihoods(model: Model, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Natural logarithm of each sequence's likelihood, by the scaled forward recursion."""
-    order, starts, going = _layout(lengths)
+    order, starts, going = by_step(lengths)
     total, ahead = np.zeros(len(lengths)), None
-    for t, n in enumerate(going.tolist()):
+    for t, n in enumerate(going):
         ahead = np.broadcast_to(model.start, (n, len(model.start))) if t == 0 else ahead[:n] @ model.moves
         ahead = ahead * model.emits[ids[starts[:n] + t]]
         scale = ahead.sum(1, keepdims=True)
@@ -121,13 +113,13 @@ def likelihoods(model: Model, ids: np.ndarray, lengths: np.ndarray) -> np.ndarra
 
 def expected(model: Model, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected starts, moves and emissions of each state, by forward-backward."""
-    _, starts, going = _layout(lengths)
+    _, starts, going = by_step(lengths)
     steps = np.append(0, np.cumsum(going))
-    at = np.concatenate([starts[:n] + t for t, n in enumerate(going.tolist())])
+    at = np.concatenate([starts[:n] + t for t, n in enumerate(going)])
     seen = ids[at]
     emits = model.emits[seen]
     ahead = np.empty_like(emits)
-    for t, n in enumerate(going.tolist()):
+    for t, n in enumerate(going):
         now = model.start * emits[:n] if t == 0 else (ahead[steps[t - 1] : steps[t - 1] + n] @ model.moves) * emits[steps[t] : steps[t] + n]
         ahead[steps[t] : steps[t] + n] = now / now.sum(1, keepdims=True)
     moves = np.zeros_like(model.moves, "float64")
@@ -147,9 +139,9 @@ def expected(model: Model, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.nda
         else:
             back = back[:n]
         both = ahead[here] * back
-        emits[here] = both / both.sum(1, keepdims=True)  # emission factors at this step are no longer needed
-    counts = np.stack([np.bincount(seen, emits[:, k], len(model.emits)) for k in range(len(model.start))], 1)
-    return emits[: going[0]].sum(0, dtype="float64"), moves, counts
+        ahead[here] = both / both.sum(1, keepdims=True)  # the forward messages of this step are no longer needed
+    counts = np.stack([np.bincount(seen, ahead[:, k], len(model.emits)) for k in range(len(model.start))], 1)
+    return ahead[: going[0]].sum(0, dtype="float64"), moves, counts
 
 
 def updated(model: Model, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
@@ -163,15 +155,6 @@ def updated(model: Model, start: np.ndarray, moves: np.ndarray, emits: np.ndarra
         ((moves + 1) / (moves + 1).sum(1, keepdims=True)).astype("float32"), (mixed / mixed.sum(0)).astype("float32"))
 
 
-def _stretches(lengths: np.ndarray) -> np.ndarray:
-    """Lengths after cutting sequences every STRETCH words."""
-    whole, rest = lengths // STRETCH, lengths % STRETCH
-    out = np.full(int((whole + (rest > 0)).sum()), STRETCH)
-    ends = np.cumsum(whole + (rest > 0)) - 1
-    out[ends[rest > 0]] = rest[rest > 0]
-    return out
-
-
 def first_model(frequent: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, sample: list[str], rounds: int = 25) -> Model:
     """States that a bounded sample of texts suggests, from a random start with states that tend to last."""
     random = np.random.default_rng(7)
@@ -183,7 +166,7 @@ def first_model(frequent: np.ndarray, counts: np.ndarray, tokens: int, distinct:
     if parts:
         ids, lengths = symbols(parts, model.end), np.array([len(p) + 1 for p in parts])
         for _ in range(rounds):
-            model = updated(model, *expected(model, ids, _stretches(lengths)))
+            model = updated(model, *expected(model, ids, lengths))
     return model
 
 
@@ -207,7 +190,7 @@ def re_estimate(texts: DataFrame, model: Model, text: str = "text") -> Model:
         number, totals = _numbers(*model.numbering()), None
         for batch in slices(batches, text, 8 << 20):
             parts = [np.fromiter(map(number.__getitem__, words(t)), "int64") for t in batch.column(0).to_pylist()]
-            found = expected(model, symbols(parts, model.end), _stretches(np.array([len(p) + 1 for p in parts])))
+            found = expected(model, symbols(parts, model.end), np.array([len(p) + 1 for p in parts]))
             totals = found if totals is None else tuple(a + b for a, b in zip(totals, found))
         if totals is not None:  # moves and starts follow the emissions under negative numbers
             seen = np.flatnonzero(totals[2].any(1))

@@ -11,12 +11,13 @@ Equal texts are one node.  In each set of texts with a common sketch all are
 compared with one leader, the text that shares most sketches with others: of many
 edited copies that is the original, to which they are closer than to each other.
 
-Texts that this leaves apart are filed again under their rarest shingles, so many
-that two similar texts must have one of them in common; a passage that many texts
-quote is not among these.  Each set again compares some of its texts with all
-others, but a text leaves the set only when it has met everyone there, and the
-rounds go on until no set holds texts of two groups.  So every similar pair that
-shares a sketch ends up in one group, and few pairs are compared for it.
+Texts that this leaves apart, though they share a sketch, are compared under their
+rarest shingles.  Two similar texts differ in so few shingles that the rarest of
+those they share stands near the front of both when each is sorted by rarity; how
+near follows from their sizes.  Texts that differ more meet there only by chance,
+also in large families of edited copies or where many texts quote one passage, so
+every similar pair that shares a sketch ends up in one group, and few pairs are
+compared for it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadsurge.llm.batches import map_slices
@@ -37,9 +38,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 KEPT = 5  # shingles in a sketch
-LEADERS = 8  # texts of a set that meet all others in the first round, twice as many in each later one
 SHORT = 40  # up to so many shingles a text is also filed under single ones
-_BUCKET_BITS = 18
+CROWD = 64  # texts that share a shingle beyond this number are also told apart by size
 _SEEDS = np.random.default_rng(20240601).integers(1, 2**63, SKETCHES, dtype="uint64")
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _EDGES = regex.compile(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$")
@@ -101,28 +101,20 @@ def sketch(found: np.ndarray) -> np.ndarray:
     return total.view("int64")
 
 
-def rarest(found: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarray:
-    """The rarest shingles, repeats numbered: so many that two similar texts have one of them in common.
-
-    Similar texts share at least ``similarity`` of the shingles of each, so the
-    first of these in any order common to all texts is among those returned.
-    """
-    keys = numbered(found.astype("uint64"))
-    order = np.lexsort((keys, counts[found >> np.uint32(32 - _BUCKET_BITS)]))
-    return keys[order[: len(found) - int(np.ceil(similarity * len(found) - 1e-9)) + 1]].view("int64")
-
-
 def filed(found: np.ndarray, similarity: float) -> np.ndarray:
     """The sketches of a text, and for a short one single shingles too.
 
     Two short texts may be similar and yet have no sketch in common, as one more
-    shingle changes many sketches; of the single ones they always share one.
+    shingle changes many sketches.  They share at least ``similarity`` of the
+    shingles of each, so in any order common to all texts the first shared one is
+    among the single ones filed here.
     """
     if not len(found):
         return np.zeros(0, "int64")
     if len(found) > SHORT:
         return sketch(found)
-    return np.append(sketch(found), rarest(found.astype("uint32"), np.zeros(1 << _BUCKET_BITS, "int64"), similarity))
+    first = np.sort(numbered(found))[: len(found) - int(np.ceil(similarity * len(found) - 1e-9)) + 1]
+    return np.append(sketch(found), first.view("int64"))
 
 
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
@@ -222,54 +214,55 @@ def _links(waiting: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     left = stable(_apart(rooted).select("content", "root").distinct())
     if left.isEmpty():
         return links
-    waiting = stable(_apart(_filed(left, texts, similarity)))
-    leaders = LEADERS
-    while not waiting.isEmpty():
-        leading = stable(_leading(waiting, leaders))
-        met = waiting.join(leading.select("sketch", F.col("content").alias("b"), F.col("root").alias("_root"), F.col("size").alias("_size")), "sketch")
-        met = met.filter((F.col("root") != F.col("_root")) & (F.least("size", "_size") >= similarity * F.greatest("size", "_size") - 1e-6))
-        pairs = met.select(F.least("content", "b").alias("a"), F.greatest("content", "b").alias("b")).distinct()
-        found = stable(_verify(pairs, texts, similarity))
-        waiting = waiting.join(leading.select("sketch", "content"), ["sketch", "content"], "left_anti")
-        if not found.isEmpty():
-            links = links.union(found)
-            waiting = _rooted(waiting.drop("root"), components(links))
-        waiting = stable(_apart(waiting))
-        leaders *= 2
-    return links
-
-
-def _filed(left: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The texts ``left`` under each of their rarest shingles, with their number of shingles as ``size``."""
-    rows = left.join(texts, "content").select("content", "root", "shingles")
-    counts = _counts(rows)
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [np.frombuffer(x, "uint32") for x in batch.column(2).to_pylist()]
-        keys = [rarest(x, counts, similarity) for x in found]
-        places = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
-        sizes = pa.array([len(x) for x in found], "int32").take(places)
-        return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(places), batch.column(1).take(places), sizes, pa.array(np.concatenate(keys))],
-            ["content", "root", "size", "sketch"])
+    return links.union(_verify(_candidates(left, texts, similarity), texts, similarity))
 
-    return stable(map_slices(rows, "shingles", run, "content binary, root binary, size int, sketch long"))
 
+def _candidates(left: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts with different roots, among them all that can be similar.
 
-def _counts(rows: DataFrame) -> np.ndarray:
-    """How many ``shingles`` fall into each of a fixed number of buckets."""
-    def run(batches):
-        total = np.zeros(1 << _BUCKET_BITS, "int64")
-        for batch in batches:
-            found = np.frombuffer(b"".join(batch.column(0).to_pylist()), "uint32")
-            total += np.bincount(found >> np.uint32(32 - _BUCKET_BITS), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+    Texts of ``size`` and ``other`` shingles must share ``similarity * (size + other)
+    / (1 + similarity)``.  With each text's shingles sorted by rarity, the first
+    shared one then has at least that many places from itself to the end in both.
+    """
+    front = stable(_front(left, texts, similarity))
+    width = -np.log(similarity) / 8
+    band = lambda size: F.floor(F.log(size) / width).cast("int")
+    crowded = F.col("n") > CROWD
+    # the size of the longest text that the longer text can be similar to, if this is the first shingle they share
+    longest = F.least(F.col("size") + F.lit(0.0), F.col("after") * (1 + 1 / similarity) - F.col("size") + 1e-6)
+    bands = F.when(crowded, F.sequence(band(F.col("size") * similarity - 1e-6), band(longest))).otherwise(F.array(F.lit(0)))
+    longer = front.filter(longest >= F.col("size") * similarity - 1e-6).withColumn("band", F.explode(bands))
+    shorter = front.select(
+        "shingle", F.when(crowded, band(F.col("size"))).otherwise(0).alias("band"), F.col("content").alias("b"),
+        F.col("root").alias("_root"), F.col("size").alias("_size"), F.col("after").alias("_after"))
+    shared = (F.col("size") + F.col("_size")) * (similarity / (1 + similarity)) - 1e-6
+    met = longer.join(shorter, ["shingle", "band"]).filter(
+        (F.col("root") != F.col("_root")) & (F.least("after", "_after") >= shared)
+        & ((F.col("size") > F.col("_size")) | ((F.col("size") == F.col("_size")) & (F.col("content") > F.col("b")))))
+    return met.select(F.col("content").alias("a"), "b").distinct()
+
+
+def _front(left: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each text, as far as texts with another root have them too.
+
+    ``n`` texts hold the ``shingle``; ``after`` counts the places from it to the
+    end of its text of ``size`` shingles.
+    """
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys = [numbered(np.frombuffer(x, "uint32").astype("uint64")).view("int64") for x in batch.column(2).to_pylist()]
+        offsets = pa.array(np.cumsum([0, *map(len, keys)], dtype="int32"))
+        return pa.RecordBatch.from_arrays(
+            [*batch.columns[:2], pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys)))], ["content", "root", "shingles"])
 
-    summed = rows.select("shingles").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << _BUCKET_BITS, "int64")
-    counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
-    return counts
+    rows = map_slices(left.join(texts, "content").select("content", "root", "shingles"), "shingles", run,
+                      "content binary, root binary, shingles array<long>")
+    rows = stable(rows.select("content", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("_low"), F.max("root").alias("_high"))
+    # shingles of a single text come first in it and need no place of their own
+    ordered = rows.join(counts.filter("n > 1"), "shingle")
+    backwards = Window.partitionBy("content").orderBy(F.desc("n"), F.desc("shingle"))
+    ordered = ordered.withColumn("after", F.row_number().over(backwards))
+    return ordered.filter((F.col("after") >= F.col("size") * similarity - 1e-6) & (F.col("_low") != F.col("_high"))).drop("_low", "_high")
 
 
 def _apart(filed: DataFrame) -> DataFrame:
@@ -286,17 +279,6 @@ def _led(waiting: DataFrame) -> DataFrame:
     return waiting.join(best.select("sketch", F.col("best.content").alias("b")), "sketch").filter("content <> b")
 
 
-def _leading(waiting: DataFrame, leaders: int) -> DataFrame:
-    """Up to ``leaders`` rows of each sketch, none of them from the component that has most texts there."""
-    parts = waiting.groupBy("sketch", "root").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("sketch").agg(F.max(F.struct("n", "root"))["root"].alias("_largest"))
-    others = waiting.join(largest, "sketch").filter("root <> _largest")
-    # the same order under every sketch, so that a text leads wherever it can and its pairs coincide
-    chance = F.xxhash64("content")
-    chosen = others.groupBy("sketch", F.pmod(chance, F.lit(leaders))).agg(F.max(F.struct(chance.alias("_chance"), "content", "root", "size")).alias("best"))
-    return chosen.select("sketch", "best.content", "best.root", "best.size")
-
-
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """``rows`` with the root of their component; a text without links is its own."""
     joined = rows.join(roots.withColumnRenamed("node", "content"), "content", "left")

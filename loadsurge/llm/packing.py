@@ -49,11 +49,35 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def fullest(counts: np.ndarray, room: int) -> tuple[int, ...]:
+    """The lengths that fill ``room`` as far as any number of them can, long ones first."""
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    within = (1 << (room + 1)) - 1
+    sums = [1]  # bit s: some of the lengths so far add up to s
+    for x in lengths:
+        reached, copies, width = sums[-1], min(int(counts[x]), room // x), 1
+        while copies:  # 1, 2, 4... copies at a time reach every number of them
+            width = min(width, copies)
+            reached |= reached << (x * width) & within
+            copies -= width
+            width *= 2
+        sums.append(reached)
+    left, found = sums[-1].bit_length() - 1, []
+    for x, before in zip(reversed(lengths), reversed(sums[:-1])):
+        copies = min(int(counts[x]), left // x)
+        while not before >> (left - copies * x) & 1:
+            copies -= 1
+        found += [x] * copies
+        left -= copies * x
+    return tuple(found)
+
+
 def fillings(counts: np.ndarray, room: int, most: int = 8) -> list[tuple[int, ...]]:
-    """Undominated sets of up to three lengths that fit in ``room``, least waste first.
+    """Undominated sets of lengths that fit in ``room``, least waste first.
 
     A single length that fits exactly dominates every other filling.  Sets that
-    waste more than a smaller set of longer pieces are dominated by it.
+    waste more than a smaller set of longer pieces are dominated by it; larger
+    sets are only looked for where three lengths leave room.
     """
     if room == 0 or not counts[1 : room + 1].any():
         return [()]
@@ -88,6 +112,10 @@ def fillings(counts: np.ndarray, room: int, most: int = 8) -> list[tuple[int, ..
                     found.insert(0, (a, b, c))
             if three == room:
                 break
+        if three < room:
+            full = fullest(counts, room)
+            if sum(full) > max(three, single):
+                found.insert(0, full)
     return found
 
 

@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsurge.llm.batches import map_slices
+from loadsurge.llm.batches import by_step, map_slices
 from loadsurge.sources.tables import read_table
 
-CHAIN = 64  # words in a chain; longer texts are several chains
 SLOTS = 1 << 18  # weights for hashed word features
 _LETTERS = re.compile(r"[\W\d_]+")
 _CHUNK = re.compile(r"\S+")
@@ -40,43 +39,37 @@ def slots(word: str) -> list[int]:
     return [zlib.crc32(f.encode()) % SLOTS for f in features(word)]
 
 
-def chains(scores: np.ndarray, lengths: np.ndarray, fill: float) -> tuple[np.ndarray, np.ndarray]:
-    """Word scores of texts one after another as rows of CHAIN words, and the place of each word there."""
-    rows = -(-lengths // CHAIN)
-    starts = np.cumsum(rows * CHAIN) - rows * CHAIN
-    places = np.arange(len(scores)) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    grid = np.full(int(rows.sum()) * CHAIN, fill, "float32")
-    grid[places] = scores
-    return grid.reshape(-1, CHAIN), places
-
-
-def marginals(grid: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of a toxic word at each place, and the expected counts of the four moves between states.
 
-    ``grid`` holds log-potentials of the toxic state against the other, ``moves``
-    those of going from one state to the next.
+    ``scores`` holds log-potentials of the toxic state against the other, for texts
+    one after another; ``moves`` those of going from one state to the next.  A
+    message over two states is kept as the toxic state's share over the other's.
     """
-    factor, step = np.exp(np.clip(grid.T, -30, 30)), np.exp(moves)
-    ahead = np.empty((CHAIN, 2, grid.shape[0]), "float32")
-    ahead[0, 0], ahead[0, 1] = 1 / (1 + factor[0]), factor[0] / (1 + factor[0])
-    for t in range(1, CHAIN):
-        clean = ahead[t - 1, 0] * step[0, 0] + ahead[t - 1, 1] * step[1, 0]
-        toxic = (ahead[t - 1, 0] * step[0, 1] + ahead[t - 1, 1] * step[1, 1]) * factor[t]
-        total = clean + toxic
-        ahead[t, 0], ahead[t, 1] = clean / total, toxic / total
-    found, pairs = np.empty_like(factor), np.zeros((2, 2))
-    back0 = back1 = np.ones(grid.shape[0], "float32")
-    found[-1] = ahead[-1, 1]
-    for t in range(CHAIN - 2, -1, -1):
-        next0, next1 = back0, back1 * factor[t + 1]
-        joint = [[ahead[t, i] * step[i, j] * (next0, next1)[j] for j in (0, 1)] for i in (0, 1)]
-        total = joint[0][0] + joint[0][1] + joint[1][0] + joint[1][1]
-        pairs += [[float((x / total).sum()) for x in row] for row in joint]
-        found[t] = (joint[1][0] + joint[1][1]) / total
-        back0, back1 = step[0, 0] * next0 + step[0, 1] * next1, step[1, 0] * next0 + step[1, 1] * next1
-        scale = back0 + back1
-        back0, back1 = back0 / scale, back1 / scale
-    return found.T, pairs
+    factor, step = np.exp(np.clip(scores, -30, 30, dtype="float64")), np.exp(moves)
+    _, starts, going = by_step(lengths)
+    ahead, back = factor.copy(), np.ones_like(factor)
+    for t, n in enumerate(going[1:], 1):
+        at = starts[:n] + t
+        before = ahead[at - 1]
+        ahead[at] *= (step[0, 1] + step[1, 1] * before) / (step[0, 0] + step[1, 0] * before)
+    for t in range(len(going) - 1, 0, -1):
+        at = starts[: going[t]] + t
+        later = back[at] * factor[at]
+        back[at - 1] = (step[1, 0] + step[1, 1] * later) / (step[0, 0] + step[0, 1] * later)
+    both = ahead * back
+    on = follows(lengths)
+    before, later = ahead[:-1][on], (back * factor)[1:][on]
+    joint = np.stack([np.full(len(before), step[0, 0]), step[0, 1] * later, step[1, 0] * before, step[1, 1] * before * later])
+    return both / (1 + both), (joint / joint.sum(0)).sum(1).reshape(2, 2)
+
+
+def follows(lengths: np.ndarray) -> np.ndarray:
+    """Whether each word but the last is followed by another of its text, for texts one after another."""
+    on = np.ones(max(int(lengths.sum()) - 1, 0), bool)
+    ends = np.cumsum(lengths)[:-1]
+    on[ends[(ends > 0) & (ends <= len(on))] - 1] = False
+    return on
 
 
 def summary(sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -97,8 +90,7 @@ class Tagger:
 
     def words(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Probability of each word, for texts whose word potentials follow one another."""
-        grid, places = chains(scores, lengths, float(self.weights[0]))
-        return marginals(grid, self.moves)[0].reshape(-1)[places] if len(grid) else np.zeros(0, "float32")
+        return marginals(scores, lengths, self.moves)[0]
 
     def score(self, probabilities: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         ends = np.cumsum(lengths)
@@ -159,14 +151,12 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 60, decay: float = 1e-
     weights, moves = np.zeros(SLOTS), np.zeros((2, 2))
     weights[0] = -4.0
     speed, move_speed = np.full(SLOTS, 1e-6), np.full((2, 2), 1e-6)
-    grid_truth = chains(truth.astype("float32"), lengths, 0.0)[0].astype(int)
-    seen = np.zeros((2, 2))
-    np.add.at(seen, (grid_truth[:, :-1].ravel(), grid_truth[:, 1:].ravel()), 1)
+    on = follows(lengths)
+    seen = np.bincount(2 * truth[:-1][on] + truth[1:][on], minlength=4).reshape(2, 2)
     for _ in range(rounds if truth.any() else 0):
         potential = np.bincount(owner, weights[slot], len(each)) + weights[0]
-        grid, places = chains(potential[ids], lengths, weights[0])
-        found, pairs = marginals(grid, moves)
-        gap = np.bincount(ids, truth - found.reshape(-1)[places], len(each))
+        found, pairs = marginals(potential[ids], lengths, moves)
+        gap = np.bincount(ids, truth - found, len(each))
         slope = np.bincount(slot, gap[owner], SLOTS) - decay * len(ids) * 1e-3 * weights
         slope[0] += gap.sum()
         speed += slope**2

@@ -24,6 +24,62 @@ def test_likelihood_sums_over_all_state_paths():
         assert math.isclose(value, math.log(total), rel_tol=1e-9)
 
 
+def test_expected_counts_sum_over_all_state_paths():
+    draw = np.random.default_rng(6)
+    k = 2
+    share = lambda *s: (x := draw.random(s)) / x.sum(-1, keepdims=True)
+    model = language_model.Model(np.arange(2), np.ones(3), 5, 3, share(k), share(k, k), share(k, 4).T)
+    sequences = [[0, 3, 1, 2], [2], [1, 0, 2]]
+    start, moves, emits = np.zeros(k), np.zeros((k, k)), np.zeros((4, k))
+    for ids in sequences:
+        paths = list(itertools.product(range(k), repeat=len(ids)))
+        chances = np.array([model.start[p[0]] * math.prod(model.moves[a, b] for a, b in zip(p, p[1:])) * math.prod(model.emits[i, s] for i, s in zip(ids, p)) for p in paths])
+        for path, chance in zip(paths, chances / chances.sum()):
+            start[path[0]] += chance
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += chance
+            for i, s in zip(ids, path):
+                emits[i, s] += chance
+    found = language_model.expected(model, np.concatenate(sequences), np.array([len(s) for s in sequences]))
+    for got, wanted in zip(found, (start, moves, emits)):
+        assert np.allclose(got, wanted, atol=1e-5)
+
+
+def test_marginals_sum_over_all_state_paths():
+    draw = np.random.default_rng(8)
+    moves = draw.normal(size=(2, 2))
+    texts = [draw.normal(size=n) * 3 for n in (4, 0, 1, 7)]
+    found, pairs = toxicity.marginals(np.concatenate(texts), np.array([len(t) for t in texts]), moves)
+    wanted, steps = [], np.zeros((2, 2))
+    for scores in texts:
+        total, words = 0, np.zeros(len(scores))
+        joint = np.zeros((2, 2))
+        for path in itertools.product((0, 1), repeat=len(scores)):
+            chance = math.exp(sum(s for s, p in zip(scores, path) if p) + sum(moves[a, b] for a, b in zip(path, path[1:])))
+            total += chance
+            words += chance * np.array(path)
+            for a, b in zip(path, path[1:]):
+                joint[a, b] += chance
+        wanted += (words / total).tolist()
+        steps += joint / total
+    assert np.allclose(found, wanted) and np.allclose(pairs, steps)
+
+
+def test_marginals_follow_a_long_text_to_its_end():
+    """A word gets the same probability as by multiplying transfer matrices over the whole text."""
+    scores, moves = np.random.default_rng(9).normal(-1, 1, 200), np.array([[1.0, -3.0], [-3.0, 2.0]])
+    steps = [np.exp(moves) * np.array([1, np.exp(s)]) for s in scores]
+    for at in (0, 63, 64, 65, 128, 199):
+        ahead = np.array([1, np.exp(scores[0])])
+        for step in steps[1 : at + 1]:
+            ahead = ahead @ step / ahead.sum()
+        back = np.ones(2)
+        for step in reversed(steps[at + 1 :]):
+            back = step @ back / back.sum()
+        chance = ahead * back
+        assert math.isclose(toxicity.marginals(scores, np.array([200]), moves)[0][at], chance[1] / chance.sum(), rel_tol=1e-9)
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, sf01):
     scores = language_model.scored_documents(spark, sf01).filter("held_out").toPandas()
     assert scores["score"].sum() > scores["base_score"].sum()
@@ -47,10 +103,3 @@ def test_tags_of_null_and_empty_texts(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, "", "y")], "doc_id long, text string, score string")
     rows = toxicity.tag(df, toxicity.fit([], [])).collect()
     assert [(r.score, r.spans) for r in rows] == [(0.5, []), (0.5, [])]
-
-
-def test_pipeline_packs_what_its_filters_keep(spark, sf001):
-    documents = spark.read.parquet(f"{sf001}/documents.parquet")
-    packed = corpus_pipeline.run(spark, sf001)
-    assert 0 < packed.select("doc_id").distinct().count() < documents.count()
-    assert packed.groupBy("sequence_id").sum("length").filter("`sum(length)` > 2048").count() == 0

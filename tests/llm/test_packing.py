@@ -36,6 +36,23 @@ def test_large_sets_come_near_the_bound():
     assert len(bins) <= math.ceil(lengths.sum() / packing.SEQUENCE) * 1.005 + 1
 
 
+def test_sequences_of_five_short_pieces_are_found():
+    lengths = np.random.default_rng(1).integers(300, 501, 3000)
+    bins = packing.complete(lengths)
+    assert sorted(x for b in bins for x in b) == sorted(lengths.tolist())
+    assert len(bins) < 0.97 * len(packing.best_fit(lengths, packing.SEQUENCE))
+
+
+def test_fullest_filling_equals_trying_all():
+    draw = np.random.default_rng(4)
+    for _ in range(60):
+        lengths, room = draw.integers(1, 30, 8), int(draw.integers(1, 90))
+        found = packing.fullest(np.bincount(lengths, minlength=91), room)
+        sums = {sum(c) for n in range(9) for c in itertools.combinations(lengths.tolist(), n)}
+        assert sum(found) == max(x for x in sums if x <= room)
+        assert all((lengths == x).sum() >= found.count(x) for x in found)
+
+
 def test_documents_fill_sequences_without_gaps(spark):
     # Made-up texts: null, empty, repeated rows and one longer than two sequences.
     rows = [(1, None), (1, None), (2, ""), (3, "one two three"), (3, "one two three"), (4, "word " * 5000), (None, "x " * 2047)]
