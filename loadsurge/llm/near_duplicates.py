@@ -49,7 +49,7 @@ class _Hashes(dict):
     """Hashes of words without case and outer signs, 0 for signs alone; emptied when full."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= 600_000:
+        if len(self) >= 250_000:
             self.clear()
         plain = _EDGES.sub("", word).lower()
         value = xxhash.xxh3_64_intdigest(plain) | 1 if plain else 0
@@ -178,7 +178,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
     rows = pairs.join(texts.select(F.col("content").alias("a"), F.col("shingles").alias("_a")), "a")
     rows = rows.join(texts.select(F.col("content").alias("b"), F.col("shingles").alias("_b")), "b")
-    return map_slices(rows.select("a", "b", "_a", "_b"), "_a", run, "a binary, b binary")
+    return map_slices(rows.select("a", "b", "_a", "_b"), "_a", run, "a binary, b binary", budget=1 << 20)
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -255,7 +255,7 @@ def _front(left: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             [*batch.columns[:2], pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(keys)))], ["content", "root", "shingles"])
 
     rows = map_slices(left.join(texts, "content").select("content", "root", "shingles"), "shingles", run,
-                      "content binary, root binary, shingles array<long>")
+                      "content binary, root binary, shingles array<long>", budget=1 << 20)
     rows = stable(rows.select("content", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("_low"), F.max("root").alias("_high"))
     # shingles of a single text come first in it and need no place of their own

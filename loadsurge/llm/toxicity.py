@@ -46,7 +46,7 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tup
     one after another; ``moves`` those of going from one state to the next.  A
     message over two states is kept as the toxic state's share over the other's.
     """
-    factor, step = np.exp(np.clip(scores, -30, 30, dtype="float64")), np.exp(moves)
+    factor, step = np.exp(np.clip(scores, -30, 30)), np.exp(moves).astype(scores.dtype)
     _, starts, going = by_step(lengths)
     ahead, back = factor.copy(), np.ones_like(factor)
     for t, n in enumerate(going[1:], 1):
@@ -60,8 +60,9 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tup
     both = ahead * back
     on = follows(lengths)
     before, later = ahead[:-1][on], (back * factor)[1:][on]
-    joint = np.stack([np.full(len(before), step[0, 0]), step[0, 1] * later, step[1, 0] * before, step[1, 1] * before * later])
-    return both / (1 + both), (joint / joint.sum(0)).sum(1).reshape(2, 2)
+    total = step[0, 0] + step[0, 1] * later + step[1, 0] * before + step[1, 1] * before * later
+    joint = [[(1 / total).sum(), (later / total).sum()], [(before / total).sum(), (before * later / total).sum()]]
+    return both / (1 + both), np.exp(moves) * joint
 
 
 def follows(lengths: np.ndarray) -> np.ndarray:
@@ -142,7 +143,8 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 60, decay: float = 1e-
     lengths = np.array([len(w) for w in split], "int64")
     telling = telling_features(split, labels)
     numbers: dict[str, int] = {}
-    ids = np.array([numbers.setdefault(w, len(numbers)) for words in split for w in words], "int64")
+    ids = np.fromiter((numbers.setdefault(w, len(numbers)) for words in split for w in words), "int32", int(lengths.sum()))
+    del split  # the words as separate strings take most of the memory
     each = [slots(w) for w in numbers]
     owner = np.repeat(np.arange(len(each)), [len(s) for s in each])
     slot = np.array([s for word in each for s in word], "int64")
@@ -155,7 +157,7 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 60, decay: float = 1e-
     seen = np.bincount(2 * truth[:-1][on] + truth[1:][on], minlength=4).reshape(2, 2)
     for _ in range(rounds if truth.any() else 0):
         potential = np.bincount(owner, weights[slot], len(each)) + weights[0]
-        found, pairs = marginals(potential[ids], lengths, moves)
+        found, pairs = marginals(potential.astype("float32")[ids], lengths, moves)
         gap = np.bincount(ids, truth - found, len(each))
         slope = np.bincount(slot, gap[owner], SLOTS) - decay * len(ids) * 1e-3 * weights
         slope[0] += gap.sum()
