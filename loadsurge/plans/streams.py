@@ -13,6 +13,7 @@ from loadsurge.plans import common
 from loadsurge.plans.sql import LABELLED_CTE, PANEL_CTE
 from loadsurge.sources.tables import table_path
 from loadsurge.streaming.meter_feed import run_feed
+from loadsurge.streaming.slot_feed import run_slot_feed
 from loadsurge.streaming.upload_feed import run_upload_feed
 
 
@@ -33,7 +34,12 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_surge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surges and labelled rows per building, revised as late rows move baselines."""
-    return run_feed(spark, table_path(data_dir, "meter_readings"), keep=("surge_counts",)).surge_counts(spark)
+    return run_slot_feed(spark, table_path(data_dir, "meter_readings")).surge_counts(spark)
+
+
+def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A surge alert for each message that was one when it arrived, and whether later data upheld it."""
+    return run_slot_feed(spark, table_path(data_dir, "meter_readings")).alerts(spark)
 
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +59,7 @@ STREAM_LATE_ARRIVALS_SQL = """
 WITH m AS (SELECT DISTINCT building_id, ts, received_at FROM meter_readings),
 h AS (SELECT building_id, ts, count(*) AS n,
              count(*) FILTER (WHERE received_at > ts + INTERVAL 25 HOUR) AS late,
-             max(date_diff('hour', ts, received_at)) AS delay
+             max(floor(date_diff('second', ts, received_at) / 3600)) AS delay
       FROM m GROUP BY building_id, ts)
 SELECT building_id, CAST(sum(n) AS BIGINT) AS messages, CAST(sum(late) AS BIGINT) AS late,
        CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS corrected_hours, CAST(max(delay) AS BIGINT) AS max_delay_hours

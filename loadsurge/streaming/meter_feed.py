@@ -14,10 +14,6 @@ names:
 ``late_by_day``
     Per building and day: messages, late messages, corrected hours and the
     largest delay; summed per building when read.
-``surge_counts``
-    Surges and labelled rows per building, recomputed for the buildings of
-    the batch (a late row or correction moves the baselines of later rows in
-    its weekday-hour slot, however far those lie).
 
 A batch rewrites whole day partitions (dynamic partition overwrite) with rows
 computed from the stored rows plus the batch, so replaying a batch after a
@@ -35,12 +31,10 @@ from pyspark.sql import functions as F
 from loadsurge.columns import FLAGS, MEASURES
 from loadsurge.operators.ordering import shared_folder, stable
 from loadsurge.operators.panel import latest_per_key, standardize
-from loadsurge.operators.surge import label_surges
 
 RAW_VALUES = ["location"] + MEASURES + FLAGS
 DAY = "day"
 LATE_AFTER_HOURS = 24
-BUILDING_BUCKETS = 64
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -79,14 +73,15 @@ def overwrite_partitions(df: DataFrame, columns: str | list[str], path: str) ->
      .partitionBy(*columns).parquet(path))
 
 
-def table_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, source: str, batch_bytes: int = 1 << 30) -> DataFrame:
     """The parquet table at ``source`` (a folder of files, or one file) read as a file stream.
 
     The schema is the table's declared one, read from its footer; new files
-    dropped into the folder are picked up by later batches.
+    dropped into the folder are picked up by later batches.  A batch takes files
+    up to ``batch_bytes``, one at least.
     """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if _is_dir(spark, source):
         return reader.parquet(source)
     # A table kept as one file: watch its folder for that file name only.
@@ -94,7 +89,7 @@ def table_stream(spark: SparkSession, source: str, files_per_batch: int = 1) ->
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-DERIVED = ("location_load", "late_by_day", "surge_counts")
+DERIVED = ("location_load", "late_by_day")
 
 
 class MeterFeed:
@@ -129,8 +124,6 @@ class MeterFeed:
             self._location_load(panel)
         if "late_by_day" in self.keep:
             self._late_by_day(messages)
-        if "surge_counts" in self.keep:
-            self._surge_counts(spark, rows)
 
     def _location_load(self, panel: DataFrame) -> None:
         p = standardize(panel)
@@ -140,7 +133,8 @@ class MeterFeed:
 
     def _late_by_day(self, messages: DataFrame) -> None:
         due = F.col("ts") + F.make_dt_interval(F.lit(0), F.lit(1 + LATE_AFTER_HOURS))
-        delay = F.timestamp_diff("HOUR", F.col("ts"), F.col("received_at"))
+        # rounded down also where a message came before its hour
+        delay = F.floor(F.timestamp_diff("SECOND", F.col("ts"), F.col("received_at")) / 3600)
         per_hour = messages.groupBy("building_id", "ts").agg(
             F.count(F.lit(1)).alias("_m"), F.count_if(F.col("received_at") > due).alias("_late"),
             F.max(delay).alias("_delay"))
@@ -149,20 +143,6 @@ class MeterFeed:
             F.count_if(F.col("_m") > 1).alias("corrected_hours"), F.max("_delay").alias("max_delay_hours"))
         overwrite_partitions(per_day.withColumnRenamed("_d", DAY), DAY, self.path("late_by_day"))
 
-    def _surge_counts(self, spark: SparkSession, rows: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64("building_id"), F.lit(BUILDING_BUCKETS)).alias("bucket")
-        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
-        panel = spark.read.parquet(self.path("panel")).drop(DAY).where(
-            F.pmod(F.xxhash64("building_id"), F.lit(BUILDING_BUCKETS)).isin(touched))
-        clean = standardize(panel)
-        labelled = label_surges(clean.select("building_id", "ts", *MEASURES))
-        counts = labelled.groupBy("building_id").agg(
-            F.count_if("is_surge").alias("surge_count"), F.count(F.lit(1)).alias("labelled_rows"))
-        every = clean.select("building_id").distinct().join(counts, "building_id", "left").select(
-            "building_id", F.coalesce("surge_count", F.lit(0)).cast("bigint").alias("surge_count"),
-            F.coalesce("labelled_rows", F.lit(0)).cast("bigint").alias("labelled_rows"), bucket)
-        overwrite_partitions(stable(every), "bucket", self.path("surge_counts"))
-
     # Reading the kept tables.
 
     def panel(self, spark: SparkSession) -> DataFrame:
@@ -179,11 +159,8 @@ class MeterFeed:
             F.sum("corrected_hours").cast("bigint").alias("corrected_hours"),
             F.max("max_delay_hours").cast("bigint").alias("max_delay_hours"))
 
-    def surge_counts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("surge_counts")).select("building_id", "surge_count", "labelled_rows")
-
 
-def run_feed(spark: SparkSession, source: str, root: str | None = None, files_per_batch: int = 1,
+def run_feed(spark: SparkSession, source: str, root: str | None = None, batch_bytes: int = 1 << 30,
              keep: tuple[str, ...] = DERIVED) -> MeterFeed:
     """Consume every file of the meter table at ``source`` and return the kept tables.
 
@@ -193,7 +170,7 @@ def run_feed(spark: SparkSession, source: str, root: str | None = None, files_pe
     """
     root = root or f"{shared_folder(spark).rstrip('/')}/loadsurge-feeds/{uuid.uuid4().hex}"
     feed = MeterFeed(root, keep)
-    query = (table_stream(spark, source, files_per_batch).writeStream.foreachBatch(feed.merge_batch)
+    query = (table_stream(spark, source, batch_bytes).writeStream.foreachBatch(feed.merge_batch)
              .option("checkpointLocation", feed.path("_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()

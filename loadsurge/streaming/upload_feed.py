@@ -93,7 +93,7 @@ class UploadFeed:
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Validate one micro-batch of uploads and merge its valid rows into the panel.
 
-        The batch (at most ``files_per_batch`` files) is kept in memory while
+        The batch (files of up to ``batch_bytes``) is kept in memory while
         its digests and its lines are read, instead of reading the files twice.
         """
         batch = batch.persist()
@@ -163,7 +163,7 @@ class UploadFeed:
 
 
 def run_upload_feed(spark: SparkSession, source: str, panel: DataFrame, root: str | None = None,
-                    files_per_batch: int = 1) -> UploadFeed:
+                    batch_bytes: int = 1 << 28) -> UploadFeed:
     """Consume every upload file at ``source``, merging into ``panel``; return the kept tables.
 
     ``root`` holds the tables and the stream checkpoint; rerunning with the
@@ -174,7 +174,7 @@ def run_upload_feed(spark: SparkSession, source: str, panel: DataFrame, root: st
     root = root or f"{shared_folder(spark).rstrip('/')}/loadsurge-uploads/{uuid.uuid4().hex}"
     feed = UploadFeed(root)
     feed.start(panel)
-    query = (table_stream(spark, source, files_per_batch).writeStream.foreachBatch(feed.merge_batch)
+    query = (table_stream(spark, source, batch_bytes).writeStream.foreachBatch(feed.merge_batch)
              .option("checkpointLocation", feed.path("_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()

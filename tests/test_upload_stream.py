@@ -41,7 +41,7 @@ def feed(spark, sf01, uploads, tmp_path_factory):
     for i, upload_id in enumerate(order):
         uploads.where(F.col("upload_id") == upload_id).coalesce(1).write.parquet(f"{folder}/in/file={i:02d}")
     return run_upload_feed(spark, f"{folder}/in", common.panel(spark, sf01), root=f"{folder}/tables",
-                           files_per_batch=1)
+                           batch_bytes=1)
 
 
 def test_panel_equals_batch_merge(spark, sf01, uploads, feed):
