@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadsurge.columns import FLAGS, MEASURES, PANEL_COLUMNS, WEATHER
 from loadsurge.functions.scalars import trim_unicode, weekday_monday0
 from loadsurge.operators.runs import flag_runs
+from loadsurge.operators.ordering import stable
 from loadsurge.operators.stats import exact_quantiles, unpivot_values
 from loadsurge.plans import common
 from loadsurge.plans.sql import LABELLED_CTE, PANEL_CTE
@@ -158,8 +159,7 @@ FROM panel GROUP BY ts"""
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of each measure."""
-    p = common.numeric_panel(spark, data_dir)
-    long = unpivot_values(p, [], MEASURES)
+    long = unpivot_values(stable(common.numeric_panel(spark, data_dir).select(*MEASURES)), [], MEASURES)
     moments = long.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))

@@ -9,6 +9,7 @@ from loadsurge.columns import MEASURES, WEATHER
 from loadsurge.functions.bands import BAND_COLUMNS
 from loadsurge.operators import splits, transforms
 from loadsurge.operators.selection import boxcox_lambda as fit_boxcox
+from loadsurge.operators.ordering import stable
 from loadsurge.operators.stats import unpivot_values
 from loadsurge.plans import common
 from loadsurge.plans.sql import LABELLED_CTE, PANEL_CTE
@@ -90,7 +91,7 @@ WEATHER_BANDS_SQL = f"WITH {PANEL_CTE} SELECT building_id, ts, {_bands_select()}
 
 def decile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile bin of every non-null weather value, edges interpolated and merged."""
-    p = common.numeric_panel(spark, data_dir)
+    p = stable(common.numeric_panel(spark, data_dir).select("building_id", "ts", *WEATHER))
     long = unpivot_values(p, ["building_id", "ts"], WEATHER)
     edges = transforms.decile_edges(p, WEATHER)
     return transforms.assign_bins(long, edges).select("building_id", "ts", "column", "bin", "lower", "upper")
@@ -98,9 +99,8 @@ def decile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxcox_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood Box-Cox exponents of skewed measures after a shift of one."""
-    p = common.numeric_panel(spark, data_dir)
-    long = unpivot_values(p, [], ["kwh", "wind_ms", "precip_mm", "sunshine_hr"])
-    return fit_boxcox(long, shift=1.0)
+    columns = ["kwh", "wind_ms", "precip_mm", "sunshine_hr"]
+    return fit_boxcox(unpivot_values(stable(common.numeric_panel(spark, data_dir).select(*columns)), [], columns), shift=1.0)
 
 
 def boxcox_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,15 +174,16 @@ FROM labelled WHERE ts < TIMESTAMP '2024-08-22'"""
 
 
 def class_weight_table(train: DataFrame, label: str = "is_surge") -> DataFrame:
-    """Per class: rows, ratio weight (negatives/positives for the positive class, 1 else) and balanced weight."""
-    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    n = train.select(F.count(F.lit(1))).scalar()
-    pos = train.select(F.count_if(F.col(label))).scalar()
-    neg = train.select(F.count_if(~F.col(label))).scalar()
-    ratio = F.when(F.col(label), F.when(pos > 0, neg / pos)).otherwise(F.lit(1.0))
-    balanced = F.when(F.col("rows") > 0, n / (2 * F.col("rows")))
-    return counts.select(label, "rows", ratio.cast("double").alias("ratio_weight"),
-                         balanced.cast("double").alias("balanced_weight"))
+    """Per class: rows, ratio weight (negatives/positives for the positive class, 1 else) and balanced weight.
+
+    A class without rows has a row too, with null where its weight would divide by 0.
+    """
+    totals = train.agg(F.count_if(F.col(label)).alias("_pos"), F.count_if(~F.col(label)).alias("_neg"))
+    each = totals.withColumn(label, F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+        "rows", F.when(F.col(label), F.col("_pos")).otherwise(F.col("_neg")))
+    ratio = F.when(F.col(label), F.when(F.col("_pos") > 0, F.col("_neg") / F.col("_pos"))).otherwise(F.lit(1.0))
+    balanced = F.when(F.col("rows") > 0, (F.col("_pos") + F.col("_neg")) / (2 * F.col("rows")))
+    return each.select(label, "rows", ratio.alias("ratio_weight"), balanced.alias("balanced_weight"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +194,9 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLASS_WEIGHTS_SQL = f"""WITH {LABELLED_CTE},
 t AS (SELECT * FROM labelled WHERE ts < TIMESTAMP '2024-08-22'),
-c AS (SELECT is_surge, count(*) AS rows FROM t GROUP BY 1)
+c AS (SELECT s.is_surge, count(t.is_surge) AS rows FROM (VALUES (true), (false)) s(is_surge) LEFT JOIN t USING (is_surge) GROUP BY 1)
 SELECT is_surge, CAST(rows AS BIGINT) AS rows,
-       CASE WHEN is_surge THEN (SELECT count(*) FILTER (WHERE NOT is_surge) FROM t) / (SELECT count(*) FILTER (WHERE is_surge) FROM t)
+       CASE WHEN is_surge THEN (SELECT count(*) FILTER (WHERE NOT is_surge) FROM t) / nullif((SELECT count(*) FILTER (WHERE is_surge) FROM t), 0)
             ELSE 1e0 END AS ratio_weight,
-       (SELECT count(*) FROM t) / (2 * rows) AS balanced_weight
+       (SELECT count(*) FROM t) / nullif(2 * rows, 0) AS balanced_weight
 FROM c"""

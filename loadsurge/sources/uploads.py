@@ -32,8 +32,9 @@ _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def enable_charset(spark: SparkSession) -> None:
-    """Allow Java charsets such as CP949 in ``decode`` (a session setting)."""
+    """Allow Java charsets such as CP949 in ``decode``, and let it mark bytes it cannot read (session settings)."""
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
 
 
 def first_uploads(uploads: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     weather = [F.when(x == "", F.lit(None).cast("double")).otherwise(_number(x, _NUMBER, "double")) for x in f[3:8]]
     weather_bad = [(x != "") & ~x.rlike(_NUMBER) for x in f[3:8]]
     reason = (
-        F.when(F.size("_f") != 10, F.lit("field count"))
+        F.when(F.contains("line", F.lit("\ufffd")), F.lit("encoding"))
+        .when(F.size("_f") != 10, F.lit("field count"))
         .when(~f[0].rlike(_INTEGER) | f[0].try_cast("bigint").isNull(), F.lit("building number"))
         .when(~time_ok, F.lit("time"))
         .when(~f[2].rlike(_NUMBER), F.lit("usage"))

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadsurge.functions.scalars import trim_unicode
+
 # Variable names as written in the file paths, and our column for each:
 # temperature, precipitation, humidity and wind speed.
 VARIABLES = {"기온": "temp_c", "강수": "precip_mm", "습도": "humidity_pct", "풍속": "wind_ms"}
@@ -37,7 +39,7 @@ def weather_points(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
     # one aggregation (combined map-side) and joined to the lines by path, so
     # the path is parsed once per file and no sort of the lines is needed.
     # A line takes the last marker above it, else the path's first month.
-    t = F.trim("line")
+    t = trim_unicode("line")
     ym = F.concat(F.regexp_extract(t, _MARKER, 1), F.regexp_extract(t, _MARKER, 2))
     mark = F.when(t.rlike(_MARKER), F.struct(F.col("line_no").alias("n"), ym.alias("ym")))
     p = F.col("path")
@@ -54,7 +56,7 @@ def weather_points(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
     month = F.coalesce(F.try_element_at(above, F.lit(-1))["ym"], F.col("_first"))
     dated = data.withColumn("_ym", month)
     hhmm = F.regexp_extract("_t", _DATA, 2).cast("int")
-    raw_value = F.trim(F.regexp_extract("_t", _DATA, 3))
+    raw_value = trim_unicode(F.regexp_extract("_t", _DATA, 3))
     ts = F.make_timestamp_ntz(
         F.substring("_ym", 1, 4).cast("int"), F.substring("_ym", 5, 2).cast("int"),
         F.regexp_extract("_t", _DATA, 1).cast("int"), (hhmm / 100).cast("int"), hhmm % 100, F.lit(0))
