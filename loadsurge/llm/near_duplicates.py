@@ -256,7 +256,8 @@ def _front(left: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
     rows = map_slices(left.join(texts, "content").select("content", "root", "shingles"), "shingles", run,
                       "content binary, root binary, shingles array<long>", budget=1 << 20)
-    rows = stable(rows.select("content", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    # one row a shingle is many times the size of the texts, so these rows are made twice rather than stored
+    rows = rows.select("content", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("_low"), F.max("root").alias("_high"))
     # shingles of a single text come first in it and need no place of their own
     ordered = rows.join(counts.filter("n > 1"), "shingle")
