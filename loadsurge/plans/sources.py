@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loadsurge.operators.ordering import shared_folder
 from loadsurge.operators.upserts import merge_uploads
 from loadsurge.sources import uploads as up
 from loadsurge.sources import weather
-from loadsurge.sources.tables import read_table
+from loadsurge.sources.tables import read_table, table_path
 from loadsurge.plans import common
 
 
+# Part of the folder name of the kept lines; raise it when the rules for a valid line change.
+LINE_RULES = 1
+
+
+def kept_uploads(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Valid and invalid lines of the uploaded files, parsed once and kept.
+
+    They are kept below ``root``, by default the folder that ``spark.checkpoint.dir``
+    names, where later sessions find them again.
+    """
+    root = root or spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    tag = hashlib.sha1(table_path(data_dir, "meter_uploads").encode()).hexdigest()[:12]
+    return up.ingest_kept(read_table(spark, data_dir, "meter_uploads"), f"{root.rstrip('/')}/loadsurge-lines-{LINE_RULES}-{tag}")
+
+
 def ingest_meter_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every valid line of the uploaded meter files, files sent twice counted once."""
-    parsed, _ = up.ingest_uploads(read_table(spark, data_dir, "meter_uploads"))
+    parsed, _ = kept_uploads(spark, data_dir)
     return parsed.select(*up.UPLOAD_COLUMNS)
 
 
 def upload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid upload lines with their raw text and the reason."""
-    _, quarantine = up.ingest_uploads(read_table(spark, data_dir, "meter_uploads"))
+    _, quarantine = kept_uploads(spark, data_dir)
     return quarantine
 
 
@@ -77,5 +95,5 @@ FROM v GROUP BY city, district, ts"""
 
 def upsert_meter_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned panel with the valid upload rows merged in, latest received row winning."""
-    parsed, _ = up.ingest_uploads(read_table(spark, data_dir, "meter_uploads"))
+    parsed, _ = kept_uploads(spark, data_dir)
     return merge_uploads(common.panel(spark, data_dir), parsed)

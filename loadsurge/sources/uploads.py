@@ -12,10 +12,14 @@ so files are parsed in parallel and a large file costs no more than its size.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsurge.columns import WEATHER
+from loadsurge.operators.ordering import stable
+from loadsurge.sources.kept import KeptTables
 
 CHARSET = "x-windows-949"
 
@@ -113,3 +117,44 @@ def ingest_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = typed.where(F.col("reason").isNull()).select(*UPLOAD_COLUMNS, "received_at")
     quarantine = typed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return parsed, quarantine
+
+
+_FILE = ["upload_id", "file_name", "received_at", "digest"]
+RUN = "run"
+
+
+def ingest_kept(uploads: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """As ``ingest_uploads``, with the lines kept in tables below ``root``: each file is parsed once.
+
+    A later run over the same uploads and new ones parses the new ones only, and
+    adds no line twice.  A run that stops half-way has added nothing.  The result
+    always holds the lines of ``uploads`` as they are now: a file sent again with
+    an earlier arrival takes the place of its copy.
+    """
+    spark = uploads.sparkSession
+    enable_charset(spark)
+    named = uploads.select("upload_id", "file_name", "received_at", F.sha2("content", 256).alias("digest"))
+    first = F.min(F.struct("received_at", "upload_id")).alias("_first")
+    counted = stable(named.groupBy("file_name", "digest").agg(first).select(
+        "_first.upload_id", "file_name", "_first.received_at", "digest"))
+    tables = KeptTables(root)
+    while True:
+        known = tables.refresh(spark).read(spark, "files")
+        new = counted if known is None else stable(counted.join(known, _FILE, "left_anti"))
+        if new.isEmpty():
+            break
+        typed = parse_lines(upload_lines(uploads.join(new, "upload_id", "left_semi")))
+        # the text of a line is needed only where it is invalid
+        typed = typed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        run = F.lit(f"r{uuid.uuid4().hex}")
+        try:
+            tables.replace(spark, {"files": (new.withColumn(RUN, run), [RUN]), "lines": (typed.withColumn(RUN, run), [RUN])})
+        except FileExistsError:
+            continue  # another run added files meanwhile: look again which are new
+    lines = tables.read(spark, "lines")
+    if lines is None:
+        return ingest_uploads(uploads)
+    chosen = tables.read(spark, "files").join(counted, _FILE, "left_semi").select(RUN, "upload_id")
+    lines = lines.join(chosen, [RUN, "upload_id"], "left_semi")
+    return (lines.where(F.col("reason").isNull()).select(*UPLOAD_COLUMNS, "received_at"),
+            lines.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS))

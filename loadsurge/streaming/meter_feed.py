@@ -15,10 +15,10 @@ names:
     Per building and day: messages, late messages, corrected hours and the
     largest delay; summed per building when read.
 
-A batch rewrites whole day partitions (dynamic partition overwrite) with rows
-computed from the stored rows plus the batch, so replaying a batch after a
-restart writes the same rows again: the merge is idempotent.  The stream's
-checkpoint records which input files were consumed.
+A batch replaces whole day partitions with rows computed from the stored rows plus
+the batch, in all tables at once.  A stop in mid-batch leaves the tables as they
+were, and replaying a batch after a restart gives the same rows again.  The
+stream's checkpoint records which input files were consumed.
 """
 
 from __future__ import annotations
@@ -31,18 +31,13 @@ from pyspark.sql import functions as F
 from loadsurge.columns import FLAGS, MEASURES
 from loadsurge.operators.ordering import shared_folder, stable
 from loadsurge.operators.panel import latest_per_key, standardize
+from loadsurge.sources.kept import KeptTables
 
 RAW_VALUES = ["location"] + MEASURES + FLAGS
 DAY = "day"
 LATE_AFTER_HOURS = 24
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,16 +49,9 @@ def _days_of(df: DataFrame) -> list:
     return [r[0] for r in df.select(F.to_date("ts").alias(DAY)).distinct().collect()]
 
 
-def _stored(spark: SparkSession, path: str, days: list, like: DataFrame) -> DataFrame:
-    """Stored rows of the given day partitions, or an empty frame shaped like ``like``."""
-    if days and exists(spark, path):
-        return spark.read.parquet(path).where(F.col(DAY).isin(days)).drop(DAY)
-    return like.limit(0)
-
-
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace the day partitions present in ``df`` and leave the others."""
-    overwrite_partitions(df.withColumn(DAY, F.to_date("ts")), DAY, path)
+def _by_day(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Rows and partition column of a table kept by the day of ``ts``."""
+    return df.withColumn(DAY, F.to_date("ts")), [DAY]
 
 
 def overwrite_partitions(df: DataFrame, columns: str | list[str], path: str) -> None:
@@ -101,9 +89,7 @@ class MeterFeed:
     def __init__(self, root: str, keep: tuple[str, ...] = DERIVED):
         self.root = root.rstrip("/")
         self.keep = keep
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        self.tables = KeptTables(f"{self.root}/tables")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of raw meter rows into every table."""
@@ -113,48 +99,48 @@ class MeterFeed:
         if not days:
             return
         # Distinct messages of the touched days.
-        msg_path = self.path("messages")
-        messages = stable(_stored(spark, msg_path, days, rows).unionByName(rows).dropDuplicates(
+        stored = self.tables.refresh(spark).read(spark, "messages", [f"{DAY}={day}" for day in days])
+        messages = stable((rows if stored is None else stored.drop(DAY).unionByName(rows)).dropDuplicates(
             ["building_id", "ts", "received_at"]))
-        _overwrite_days(messages, msg_path)
         # Latest message per building and hour: the panel of the touched days.
         panel = stable(latest_per_key(messages, ["building_id", "ts"], "received_at", RAW_VALUES))
-        _overwrite_days(panel, self.path("panel"))
+        changes = {"messages": _by_day(messages), "panel": _by_day(panel)}
         if "location_load" in self.keep:
-            self._location_load(panel)
+            changes["location_load"] = _by_day(self._location_load(panel))
         if "late_by_day" in self.keep:
-            self._late_by_day(messages)
+            changes["late_by_day"] = self._late_by_day(messages), [DAY]
+        self.tables.replace(spark, changes)
 
-    def _location_load(self, panel: DataFrame) -> None:
-        p = standardize(panel)
-        load = p.groupBy("location", "ts").agg(
+    def _location_load(self, panel: DataFrame) -> DataFrame:
+        return standardize(panel).groupBy("location", "ts").agg(
             F.count(F.lit(1)).alias("buildings"), F.count("kwh").alias("reporting"), F.sum("kwh").alias("total_kwh"))
-        _overwrite_days(load, self.path("location_load"))
 
-    def _late_by_day(self, messages: DataFrame) -> None:
+    def _late_by_day(self, messages: DataFrame) -> DataFrame:
         due = F.col("ts") + F.make_dt_interval(F.lit(0), F.lit(1 + LATE_AFTER_HOURS))
         # rounded down also where a message came before its hour
         delay = F.floor(F.timestamp_diff("SECOND", F.col("ts"), F.col("received_at")) / 3600)
         per_hour = messages.groupBy("building_id", "ts").agg(
             F.count(F.lit(1)).alias("_m"), F.count_if(F.col("received_at") > due).alias("_late"),
             F.max(delay).alias("_delay"))
-        per_day = per_hour.groupBy("building_id", F.to_date("ts").alias("_d")).agg(
+        return per_hour.groupBy("building_id", F.to_date("ts").alias(DAY)).agg(
             F.sum("_m").alias("messages"), F.sum("_late").alias("late"),
             F.count_if(F.col("_m") > 1).alias("corrected_hours"), F.max("_delay").alias("max_delay_hours"))
-        overwrite_partitions(per_day.withColumnRenamed("_d", DAY), DAY, self.path("late_by_day"))
 
     # Reading the kept tables.
 
+    def _table(self, spark: SparkSession, name: str) -> DataFrame:
+        return self.tables.refresh(spark).read(spark, name)
+
     def panel(self, spark: SparkSession) -> DataFrame:
         from loadsurge.columns import PANEL_COLUMNS
-        return standardize(spark.read.parquet(self.path("panel")).drop(DAY)).select(*PANEL_COLUMNS)
+        return standardize(self._table(spark, "panel").drop(DAY)).select(*PANEL_COLUMNS)
 
     def location_load(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("location_load")).select(
+        return self._table(spark, "location_load").select(
             "location", "ts", "buildings", "reporting", "total_kwh")
 
     def late_arrivals(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("late_by_day")).groupBy("building_id").agg(
+        return self._table(spark, "late_by_day").groupBy("building_id").agg(
             F.sum("messages").cast("bigint").alias("messages"), F.sum("late").cast("bigint").alias("late"),
             F.sum("corrected_hours").cast("bigint").alias("corrected_hours"),
             F.max("max_delay_hours").cast("bigint").alias("max_delay_hours"))
@@ -171,7 +157,7 @@ def run_feed(spark: SparkSession, source: str, root: str | None = None, batch_by
     root = root or f"{shared_folder(spark).rstrip('/')}/loadsurge-feeds/{uuid.uuid4().hex}"
     feed = MeterFeed(root, keep)
     query = (table_stream(spark, source, batch_bytes).writeStream.foreachBatch(feed.merge_batch)
-             .option("checkpointLocation", feed.path("_checkpoint"))
+             .option("checkpointLocation", f"{feed.root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return feed

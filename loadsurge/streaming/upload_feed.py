@@ -25,11 +25,12 @@ under one root folder:
 
 Row tables are partitioned by a hash bucket of the building and the day of
 ``ts``; an upload covers one building and at most a week, so a batch rewrites
-only a few small partitions, however large the panel.  Every write replaces
-whole partitions with rows recomputed from stored rows plus the batch, so a
-batch replayed after a restart writes the same rows again, and the final
-tables do not depend on how the uploads were cut into batches or in which
-order the batches came.  The stream's checkpoint records the consumed files.
+only a few small partitions, however large the panel.  A batch replaces whole
+partitions with rows recomputed from stored rows plus the batch, in all tables at
+once, so a stop in mid-batch leaves the tables as they were, a batch replayed after
+a restart gives the same rows again, and the final tables do not depend on how the
+uploads were cut into batches or in which order the batches came.  The stream's
+checkpoint records the consumed files.
 """
 
 from __future__ import annotations
@@ -43,7 +44,9 @@ from loadsurge.columns import PANEL_COLUMNS
 from loadsurge.operators.ordering import shared_folder, stable
 from loadsurge.operators.upserts import building_locations, merge_uploads
 from loadsurge.sources import uploads as up
-from loadsurge.streaming.meter_feed import exists, overwrite_partitions, table_stream
+from loadsurge.sources.kept import KeptTables
+from loadsurge.sources.tables import path_exists
+from loadsurge.streaming.meter_feed import table_stream
 
 BUILDING_BUCKETS = 64
 ROW_PARTS = ["bucket", "day"]
@@ -70,26 +73,19 @@ class UploadFeed:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.tables = KeptTables(f"{self.root}/tables")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def start(self, panel: DataFrame) -> None:
         """Write the starting panel and the building locations, unless a previous run did."""
-        if not exists(panel.sparkSession, self.path("base") + "/_SUCCESS"):
+        if not path_exists(panel.sparkSession, self.path("base") + "/_SUCCESS"):
             with_row_parts(panel.select(*PANEL_COLUMNS)).write.mode("overwrite").partitionBy(
                 *ROW_PARTS).parquet(self.path("base"))
-        if not exists(panel.sparkSession, self.path("homes") + "/_SUCCESS"):
+        if not path_exists(panel.sparkSession, self.path("homes") + "/_SUCCESS"):
             building_locations(panel).write.mode("overwrite").parquet(self.path("homes"))
 
-    def _stored(self, spark: SparkSession, name: str, parts: DataFrame, like: DataFrame) -> DataFrame:
-        """Stored rows of the (bucket, day) partitions listed in ``parts``, or none."""
-        if not exists(spark, self.path(name)):
-            return like.limit(0)
-        buckets, days = _distinct_values(parts, "bucket"), _distinct_values(parts, "day")
-        pruned = spark.read.parquet(self.path(name)).where(F.col("bucket").isin(buckets) & F.col("day").isin(days))
-        return pruned.join(parts, ROW_PARTS, "left_semi")
-
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Validate one micro-batch of uploads and merge its valid rows into the panel.
 
@@ -111,10 +107,8 @@ class UploadFeed:
         file_buckets = _distinct_values(files, FILE_PART)
         if not file_buckets:
             return
-        stored_files = (spark.read.parquet(self.path("files")).where(F.col(FILE_PART).isin(file_buckets))
-                        if exists(spark, self.path("files")) else files.limit(0))
-        seen = stable(stored_files.unionByName(files).dropDuplicates(["upload_id"]))
-        overwrite_partitions(seen, FILE_PART, self.path("files"))
+        stored = self.tables.refresh(spark).read(spark, "files", [f"{FILE_PART}={n}" for n in file_buckets])
+        seen = stable((files if stored is None else stored.unionByName(files)).dropDuplicates(["upload_id"]))
         first = seen.groupBy("file_name", "digest").agg(
             F.min(F.struct("received_at", "upload_id")).alias("_first")).select(
             F.col("_first.upload_id").alias("upload_id"))
@@ -123,43 +117,50 @@ class UploadFeed:
         # 2. Parse the kept uploads; quarantine the invalid lines of this batch.
         typed = stable(up.parse_lines(up.upload_lines(kept)))
         quarantine = typed.where(F.col("reason").isNotNull()).select(*up.QUARANTINE_COLUMNS)
-        overwrite_partitions(quarantine.withColumn(BATCH_PART, F.lit(batch_id)), BATCH_PART,
-                             self.path("quarantine"))
+        changes = {"files": (seen, [FILE_PART]),
+                   "quarantine": (quarantine.withColumn(BATCH_PART, F.lit(batch_id)), [BATCH_PART])}
         parsed = with_row_parts(typed.where(F.col("reason").isNull()).select(*up.UPLOAD_COLUMNS, "received_at"))
-        parts = stable(parsed.select(*ROW_PARTS).distinct())
-        if parts.isEmpty():
-            return
-        # 3. Upload rows of the touched partitions: stored plus new, displaced copies removed.
-        rows = stable(self._stored(spark, "upload_rows", parts, parsed).unionByName(parsed)
-                      .dropDuplicates(["upload_id", "line_no"]).join(displaced, "upload_id", "left_anti"))
-        overwrite_partitions(rows, ROW_PARTS, self.path("upload_rows"))
-        # 4. Recompute the merged panel of the touched partitions from the base rows and all upload rows.
-        base = self._stored(spark, "base", parts, parsed)
-        merged = merge_uploads(base.drop(*ROW_PARTS), rows.drop(*ROW_PARTS),
-                               homes=spark.read.parquet(self.path("homes")))
-        overwrite_partitions(with_row_parts(merged), ROW_PARTS, self.path("merged"))
+        touched = parsed.select(*ROW_PARTS).distinct().collect()
+        if touched:
+            # 3. Upload rows of the touched partitions: stored plus new, displaced copies removed.
+            parts = [f"bucket={r.bucket}/day={r.day}" for r in touched]
+            stored = self.tables.read(spark, "upload_rows", parts)
+            rows = parsed if stored is None else stored.unionByName(parsed).dropDuplicates(["upload_id", "line_no"])
+            rows = stable(rows.join(displaced, "upload_id", "left_anti"))
+            # 4. Recompute the merged panel of the touched partitions from the base rows and all upload rows.
+            base = spark.read.parquet(self.path("base")).where(
+                F.col("bucket").isin([*{r.bucket for r in touched}]) & F.col("day").isin([*{r.day for r in touched}]))
+            base = base.join(spark.createDataFrame(touched, "bucket int, day date"), ROW_PARTS, "left_semi")
+            merged = merge_uploads(base.drop(*ROW_PARTS), rows.drop(*ROW_PARTS),
+                                   homes=spark.read.parquet(self.path("homes")))
+            changes |= {"upload_rows": (rows, ROW_PARTS), "merged": (with_row_parts(merged), ROW_PARTS)}
+        self.tables.replace(spark, changes)
 
     # Reading the kept tables.
 
     def panel(self, spark: SparkSession) -> DataFrame:
         """The merged panel: base rows of untouched partitions plus the recomputed partitions."""
         base = spark.read.parquet(self.path("base")).withColumn("source", F.lit("panel"))
-        if not exists(spark, self.path("merged")):
+        merged = self.tables.refresh(spark).read(spark, "merged")
+        if merged is None:
             return base.drop(*ROW_PARTS)
-        merged = spark.read.parquet(self.path("merged"))
         untouched = base.join(merged.select(*ROW_PARTS).distinct(), ROW_PARTS, "left_anti")
         return untouched.unionByName(merged).drop(*ROW_PARTS)
 
+    def upload_rows(self, spark: SparkSession) -> DataFrame | None:
+        """The valid lines of the kept uploads; None before the first one."""
+        return self.tables.refresh(spark).read(spark, "upload_rows")
+
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Invalid lines of the kept uploads: ``upload_id, line_no, line, reason``."""
-        if not exists(spark, self.path("quarantine")):
+        invalid = self.tables.refresh(spark).read(spark, "quarantine")
+        if invalid is None:
             return spark.createDataFrame([], "upload_id bigint, line_no int, line string, reason string")
-        files = spark.read.parquet(self.path("files"))
+        files = self.tables.read(spark, "files")
         first = files.groupBy("file_name", "digest").agg(
             F.min(F.struct("received_at", "upload_id")).alias("_first")).select(
             F.col("_first.upload_id").alias("upload_id"))
-        return spark.read.parquet(self.path("quarantine")).join(first, "upload_id", "left_semi").select(
-            *up.QUARANTINE_COLUMNS)
+        return invalid.join(first, "upload_id", "left_semi").select(*up.QUARANTINE_COLUMNS)
 
 
 def run_upload_feed(spark: SparkSession, source: str, panel: DataFrame, root: str | None = None,

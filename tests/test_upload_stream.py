@@ -54,7 +54,7 @@ def test_panel_equals_batch_merge(spark, sf01, uploads, feed):
 
 
 def test_copies_counted_once(spark, feed):
-    kept = {r[0] for r in spark.read.parquet(feed.path("upload_rows")).select("upload_id").distinct().collect()}
+    kept = {r[0] for r in feed.upload_rows(spark).select("upload_id").distinct().collect()}
     assert 10_001 not in kept and 10_002 in kept
 
 
@@ -67,7 +67,7 @@ def test_restart_repeats_nothing(spark, sf01, uploads, feed):
     before = feed.panel(spark).count()
     again = run_upload_feed(spark, feed.root.rsplit("/", 1)[0] + "/in", common.panel(spark, sf01), root=feed.root)
     assert again.panel(spark).count() == before
-    rows = spark.read.parquet(again.path("upload_rows"))
+    rows = again.upload_rows(spark)
     assert rows.count() == rows.select("upload_id", "line_no").distinct().count()
     parsed, _ = up.ingest_uploads(uploads)
     _same(rows.select(*up.UPLOAD_COLUMNS), parsed.select(*up.UPLOAD_COLUMNS))
