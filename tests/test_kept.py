@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadsurge.operators.panel import clean_panel
+from loadsurge.operators.upserts import merge_uploads
 from loadsurge.sources import uploads as up
 from loadsurge.sources.kept import KeptTables
 from loadsurge.streaming.meter_feed import run_feed
+from loadsurge.streaming.upload_feed import run_upload_feed
 
 
 def _rows(spark, *rows):
@@ -117,3 +119,20 @@ def test_each_upload_is_parsed_once(spark, scratch, monkeypatch):
 def test_no_uploads(spark, scratch):
     valid, invalid = up.ingest_kept(_upload(spark, (1, "a", 5, [])).limit(0), scratch)
     assert valid.count() == invalid.count() == 0
+
+
+def test_stopped_upload_stream_recovers(spark, odd, scratch, monkeypatch):
+    panel = clean_panel(spark.read.parquet(os.path.join(odd, "meter_readings.parquet")).where("ts < '2024-06-01 12:00:00'"))
+    files = _upload(spark, (1, "a", 5, [_line(1), _line(2, b"-")]), (2, "b", 6, [_line(1, b"8"), _line(3)]), (3, "a", 4, [_line(1), _line(2, b"-")]))
+    for i in (1, 2, 3):
+        files.where(f"upload_id = {i}").coalesce(1).write.parquet(f"{scratch}/in/file={i}")
+    with monkeypatch.context() as patch:
+        _stop_before_switch(patch, 2)
+        with pytest.raises(Exception, match="stopped for the test"):
+            run_upload_feed(spark, f"{scratch}/in", panel, root=f"{scratch}/feed", batch_bytes=1)
+    feed = run_upload_feed(spark, f"{scratch}/in", panel, root=f"{scratch}/feed", batch_bytes=1)
+    valid, invalid = up.ingest_uploads(files)
+    expected = merge_uploads(panel, valid)
+    assert sorted(map(str, feed.panel(spark).select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+    assert _ids(feed.upload_rows(spark)) == _ids(valid) == [(2, 2), (2, 3), (3, 2)]
+    assert _ids(feed.quarantine(spark)) == _ids(invalid) == [(3, 3)]
