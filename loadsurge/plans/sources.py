@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadsurge.operators.ordering import shared_folder
 from loadsurge.operators.upserts import merge_uploads
@@ -97,3 +98,26 @@ def upsert_meter_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned panel with the valid upload rows merged in, latest received row winning."""
     parsed, _ = kept_uploads(spark, data_dir)
     return merge_uploads(common.panel(spark, data_dir), parsed)
+
+
+def compare_usage(files: DataFrame, panel: DataFrame) -> DataFrame:
+    """Usage in operators' files against the collector's, hour by hour, summed up per building.
+
+    ``files`` holds valid upload lines with ``received_at``; of an hour sent several
+    times the latest arrival counts, then the larger upload, then the later line.
+    ``panel`` has one row per ``building_id`` and ``ts``.
+    """
+    last = F.max_by("kwh", F.struct("received_at", "upload_id", "line_no"))
+    theirs = files.groupBy("building_id", "ts").agg(last.alias("theirs"))
+    pairs = theirs.join(panel.select("building_id", "ts", F.col("kwh").alias("ours")), ["building_id", "ts"], "left")
+    matched = F.col("ours").isNotNull()
+    return pairs.groupBy("building_id").agg(
+        F.count("*").alias("file_hours"), F.count_if(matched).alias("matched_hours"), F.count_if(~matched).alias("missed_hours"),
+        F.count_if(F.abs(F.col("theirs") - F.col("ours")) < 0.0005).alias("equal_hours"),
+        F.percentile(F.when(F.col("ours") > 0, F.col("theirs") / F.col("ours")), F.lit(0.5)).alias("median_ratio"))
+
+
+def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings whose files and collector disagree: a steady ratio tells a wrong unit, missed hours a gap in collection."""
+    parsed, _ = up.ingest_uploads(read_table(spark, data_dir, "upload_archive"))
+    return compare_usage(parsed, common.numeric_panel(spark, data_dir))
