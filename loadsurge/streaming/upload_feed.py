@@ -81,7 +81,9 @@ class UploadFeed:
     def start(self, panel: DataFrame) -> None:
         """Write the starting panel and the building locations, unless a previous run did."""
         if not path_exists(panel.sparkSession, self.path("base") + "/_SUCCESS"):
-            with_row_parts(panel.select(*PANEL_COLUMNS)).write.mode("overwrite").partitionBy(
+            # one file per partition, written by as many tasks as a shuffle has
+            tasks = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            with_row_parts(panel.select(*PANEL_COLUMNS)).repartition(tasks, *ROW_PARTS).write.mode("overwrite").partitionBy(
                 *ROW_PARTS).parquet(self.path("base"))
         if not path_exists(panel.sparkSession, self.path("homes") + "/_SUCCESS"):
             building_locations(panel).write.mode("overwrite").parquet(self.path("homes"))
