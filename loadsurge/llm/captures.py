@@ -19,9 +19,11 @@ import bisect
 import datetime
 import decimal
 import hashlib
+import itertools
 import json
 import uuid
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -34,6 +36,7 @@ from loadsurge.operators.ordering import shared_folder, stable
 from loadsurge.sources.tables import read_table
 
 BLOCK = 2000  # index lines in a block
+TASK_BYTES = 128 << 20  # compressed records that one task reads back
 _ENTRY = "key string, file string, offset long, length long"
 _CAPTURE = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(),
             "record_type": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()}
@@ -41,9 +44,10 @@ _CAPTURE = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest"
 
 @dataclass(frozen=True)
 class Archive:
-    """An index's files in key order: first key, path, and where the block directory lies."""
+    """An index's files in key order (first key, path, and where the block directory lies) and the bytes of all records."""
 
     files: tuple[tuple[str, str, int, int], ...]
+    size: int = 0
 
 
 def capture_key(url: Column, page_id: Column) -> Column:
@@ -85,7 +89,7 @@ def parse(data: bytes) -> dict:
     head, body = zlib.decompress(data, 31).split(b"\r\n\r\n", 1)
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, payload = body[: int(fields["Content-Length"])].split(b"\r\n\r\n", 1)
-    number = lambda name: None if (n := fields[name][len("<urn:page:") : -1]) == "None" else int(n)
+    number = lambda name: None if (n := fields[name][len("<urn:page:") : -1]) == "None" else int(n)
     digest, revisits = fields["WARC-Payload-Digest"].removeprefix("sha1:"), "WARC-Refers-To" in fields
     if not revisits and digest != payload_digest(payload):
         raise ValueError(f"payload of {fields['WARC-Record-ID']} does not match its digest")
@@ -117,7 +121,12 @@ def with_revisits(pages: DataFrame, smallest: int = 0) -> DataFrame:
 
 
 def write(pages: DataFrame, folder: str, smallest: int = 0) -> Archive:
-    """Write every page to archives below ``folder`` and index them."""
+    """Write every page to archives below ``folder`` and index them.
+
+    A null page is written with an empty payload, a null address as an empty one.
+    Repeated rows are written each for itself; pages that share an address and a
+    page number are filed under one key.  An empty table gives an empty archive.
+    """
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = f"{folder.rstrip('/')}/captures-{uuid.uuid4()}"
     keyed = with_revisits(pages, smallest).withColumn("key", capture_key(F.col("url"), F.col("page_id")))
@@ -168,7 +177,8 @@ def write(pages: DataFrame, folder: str, smallest: int = 0) -> Archive:
     sorted_entries = entries.repartitionByRange("key").sortWithinPartitions("key")
     # one row for each index file, however many pages there are
     rows = sorted_entries.mapInArrow(index, _ENTRY).collect()
-    return Archive(tuple(sorted((r.key, f"{folder}/{r.file}", r.offset, r.length) for r in rows)))
+    size = entries.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    return Archive(tuple(sorted((r.key, f"{folder}/{r.file}", r.offset, r.length) for r in rows)), size)
 
 
 class Reader:
@@ -187,44 +197,48 @@ class Reader:
             self.handles[path] = files.open_input_file(inside)
         return self.handles[path].read_at(length, offset)
 
-    def find(self, key: str) -> dict | None:
-        """The capture under ``key``, or None."""
+    def find(self, key: str) -> Iterator[dict]:
+        """Every capture under ``key``, one at a time."""
         number = bisect.bisect_right(self.first, key) - 1
         if number < 0:
-            return None
+            return
         _, path, offset, length = self.archive.files[number]
         if self.at_file != number:
             self.directory = json.loads(zlib.decompress(self.read(path, offset, length)))
             self.at_file, self.at_block = number, None
-        block = bisect.bisect_right(self.directory, key, key=lambda b: b[0]) - 1
-        if self.at_block != block:
-            self.lines = json.loads(zlib.decompress(self.read(path, *self.directory[block][1:])))
-            self.at_block = block
-        line = bisect.bisect_left(self.lines, key, key=lambda x: x[0])
-        if line == len(self.lines) or self.lines[line][0] != key:
-            return None
-        _, file, offset, length = self.lines[line]
-        return parse(self.read(f"{path.rsplit('/', 1)[0]}/{file}", offset, length))
+        # a key's lines may begin at the end of the block before the first that starts with it
+        block = max(0, bisect.bisect_left(self.directory, key, key=lambda b: b[0]) - 1)
+        while block < len(self.directory) and self.directory[block][0] <= key:
+            if self.at_block != block:
+                self.lines = json.loads(zlib.decompress(self.read(path, *self.directory[block][1:])))
+                self.at_block = block
+            for at in range(bisect.bisect_left(self.lines, key, key=lambda x: x[0]), len(self.lines)):
+                found, file, offset, length = self.lines[at]
+                if found != key:
+                    return
+                yield parse(self.read(f"{path.rsplit('/', 1)[0]}/{file}", offset, length))
+            block += 1
 
 
 def look_up(archive: Archive, keys: DataFrame, payload: bool = True) -> DataFrame:
-    """The capture under each row's ``key``; keys without one give no row.
+    """Every capture under the keys in column ``key``; keys without one give no row, repeated keys count once.
 
     Keys are sorted first, so neighbouring lookups share the blocks they read.
+    The number of tasks follows the bytes of the archive, not those of the keys.
     """
     names = [n for n in _CAPTURE if payload or n != "payload"]
 
     def run(batches):
         reader = Reader(archive)
         for batch in batches:
-            keys = batch.column(0).to_pylist()
-            for start in range(0, len(keys), 256):
-                found = [c for key in keys[start : start + 256] if (c := reader.find(key))]
+            captures = (c for key in batch.column(0).to_pylist() for c in reader.find(key))
+            while found := list(itertools.islice(captures, 256)):
                 yield pa.RecordBatch.from_arrays([pa.array([c[n] for c in found], _CAPTURE[n]) for n in names], names)
 
     kinds = {"payload": "binary", "payload_digest": "string", "record_type": "string"}
     schema = ", ".join(f"{n} {kinds.get(n, 'long')}" for n in names)
-    return keys.select("key").repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, schema)
+    tasks = max(keys.sparkSession.sparkContext.defaultParallelism, archive.size // TASK_BYTES)
+    return keys.select("key").distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key").mapInArrow(run, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,13 @@ from loadsurge.sources.tables import read_table
 
 
 def sign_code(vector: Column, bits: int) -> Column:
-    """One bit a dimension, set where the vector is positive, as an array of ``bits``-bit segments."""
+    """One bit a dimension, set where the vector is positive, as an array of ``bits``-bit segments.
+
+    Null and empty vectors have no code (null).
+    """
     signs = F.array_join(F.transform(vector, lambda x: F.when(x > 0, "1").otherwise("0")), "")
     starts = F.sequence(F.lit(1), F.greatest(F.length(signs), F.lit(1)), F.lit(bits))
-    return F.transform(starts, lambda at: F.conv(F.substr(signs, at, F.lit(bits)), 2, 10).cast("int"))
+    return F.when(F.size(vector) > 0, F.transform(starts, lambda at: F.conv(F.substr(signs, at, F.lit(bits)), 2, 10).cast("int")))
 
 
 def _differing(a: Column, b: Column) -> Column:

@@ -32,19 +32,25 @@ SENTENCES = {
     "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     "reserved": "All rights reserved.",
     "apache-title": "Apache License Version 2.0, January 2004",
+    "apache-definition": '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.',
     "mit-short-title": "MIT License",
     "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "gpl3-preamble": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
     "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl2-preamble": "The licenses for most software are designed to take away your freedom to share and change it.",
     "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
     "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl3-terms": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
     "lgpl3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "lgpl3-library": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
     "lgpl21-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
     "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "agpl3-preamble": "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software.",
     "agpl3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "mpl2-title": "Mozilla Public License Version 2.0",
+    "mpl2-contributor": "means each individual or legal entity that creates, contributes to the creation of, or owns Covered Software.",
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -68,20 +74,28 @@ RULES = (
     ("CC-BY-4.0", "reference", ("cc-by4",)),
     ("CC0-1.0", "notice", ("cc0",)),
     ("all-rights-reserved", "notice", ("reserved",)),
-    ("Apache-2.0", "text", ("apache-title",)),
+    # a title alone only names its licence
+    ("Apache-2.0", "reference", ("apache-title",)),
+    ("Apache-2.0", "text", ("apache-title", "apache-definition")),
     ("MIT", "reference", ("mit-short-title",)),
-    ("GPL-3.0", "text", ("gpl3-title",)),
-    ("GPL-2.0", "text", ("gpl2-title",)),
+    ("GPL-3.0", "reference", ("gpl3-title",)),
+    ("GPL-3.0", "text", ("gpl3-title", "gpl3-preamble")),
+    ("GPL-2.0", "reference", ("gpl2-title",)),
+    ("GPL-2.0", "text", ("gpl2-title", "gpl2-preamble")),
     ("GPL-2.0-or-later", "notice", ("gpl2-free",)),
     ("GPL-2.0-only", "notice", ("gpl2-only",)),
-    ("LGPL-3.0", "text", ("lgpl3-title",)),
+    ("LGPL-3.0", "reference", ("lgpl3-title",)),
+    ("LGPL-3.0", "text", ("lgpl3-title", "lgpl3-terms")),
     ("LGPL-3.0-or-later", "notice", ("lgpl3-free",)),
     ("LGPL-3.0-or-later", "notice", ("lgpl3-library",)),
-    ("LGPL-2.1", "text", ("lgpl21-title",)),
+    ("LGPL-2.1", "reference", ("lgpl21-title",)),
+    ("LGPL-2.1", "text", ("lgpl21-title", "gpl2-preamble")),
     ("LGPL-2.1-or-later", "notice", ("lgpl21-free",)),
-    ("AGPL-3.0", "text", ("agpl3-title",)),
+    ("AGPL-3.0", "reference", ("agpl3-title",)),
+    ("AGPL-3.0", "text", ("agpl3-title", "agpl3-preamble")),
     ("AGPL-3.0-or-later", "notice", ("agpl3-free",)),
-    ("MPL-2.0", "text", ("mpl2-title",)),
+    ("MPL-2.0", "reference", ("mpl2-title",)),
+    ("MPL-2.0", "text", ("mpl2-title", "mpl2-contributor")),
     ("MPL-2.0", "notice", ("mpl2-notice",)),
     ("ISC", "text", ("isc-grant",)),
     ("BSD-2-Clause", "text", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is")),

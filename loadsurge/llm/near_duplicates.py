@@ -172,7 +172,7 @@ def _shingled(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts align."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        read = lambda x: np.frombuffer(x, "uint32")
+        read = lambda x: np.frombuffer(x, "uint32")
         same = [aligned(read(x), read(y), similarity) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
         return batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
@@ -226,7 +226,7 @@ def _candidates(left: DataFrame, texts: DataFrame, similarity: float) -> DataFra
     """
     front = stable(_front(left, texts, similarity))
     width = -np.log(similarity) / 8
-    band = lambda size: F.floor(F.log(size) / width).cast("int")
+    band = lambda size: F.floor(F.log(size) / width).cast("int")
     crowded = F.col("n") > CROWD
     # the size of the longest text that the longer text can be similar to, if this is the first shingle they share
     longest = F.least(F.col("size") + F.lit(0.0), F.col("after") * (1 + 1 / similarity) - F.col("size") + 1e-6)

@@ -65,13 +65,13 @@ def _repeated_words(words: Column) -> Column:
 
     def windows(hashes: Column, low: Column) -> Column:
         high = F.bitwise_not(low)
-        window = lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))
+        window = lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))
         placed = F.transform(hashes, lambda h, i: window(h, i).bitwiseAND(high).bitwiseOR(i.cast("long")))
         placed = F.sort_array(F.slice(placed, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0))))
         return let(placed, lambda placed: covered(placed, low, high))
 
     def covered(placed: Column, low: Column, high: Column) -> Column:
-        same = lambda p, other: p.bitwiseXOR(F.get(placed, other)).bitwiseAND(high) == 0
+        same = lambda p, other: p.bitwiseXOR(F.get(placed, other)).bitwiseAND(high) == 0
         twice = F.filter(placed, lambda p, i: same(p, i - 1) | same(p, i + 1))
         starts = F.sort_array(F.transform(twice, lambda p: p.bitwiseAND(low)))
         return let(starts, lambda starts: F.aggregate(
@@ -124,7 +124,7 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
     bits = F.array(*[F.struct(F.lit(n).alias("rule"), F.lit(mask([n])).cast("long").alias("bit")) for n in POLICIES[policy]])
     each = counts.select("bits", "count", F.inline(bits))
     hit, rest = F.col("bits").bitwiseAND(F.col("bit")) != 0, F.col("bits").bitwiseAND(F.bitwise_not("bit")) == 0
-    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
     return each.groupBy("rule").agg(
         total(hit).alias("failed"), total(hit & rest).alias("failed_alone"), total(rest).alias("kept_without"))
 

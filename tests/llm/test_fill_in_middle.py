@@ -41,6 +41,6 @@ def test_equals_the_plain_version_and_restores(spark):
 def test_digests_of_documents(spark, sf001):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     found = fill_in_middle.rewritten_documents(spark, sf001).collect()
-    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
     assert {r.doc_id: (r.output_sha256, r.restored_sha256) for r in found} == {
         k: (digest(plain_version(k, t)[2]), digest(t or "")) for k, t in texts.items()}

@@ -12,7 +12,7 @@ from loadsurge.llm import language_model, toxicity
 def test_likelihood_sums_over_all_state_paths():
     draw = np.random.default_rng(0)
     k = 3
-    share = lambda *s: (x := draw.random(s)) / x.sum(-1, keepdims=True)
+    share = lambda *s: (x := draw.random(s)) / x.sum(-1, keepdims=True)
     model = language_model.Model(np.arange(4), np.ones(5), 10, 6, share(k), share(k, k), share(k, 6).T)
     sequences = [[0, 3, 4], [5], [1, 1, 2, 4]]
     found = language_model.likelihoods(model, np.concatenate(sequences), np.array([len(s) for s in sequences]))
@@ -27,7 +27,7 @@ def test_likelihood_sums_over_all_state_paths():
 def test_expected_counts_sum_over_all_state_paths():
     draw = np.random.default_rng(6)
     k = 2
-    share = lambda *s: (x := draw.random(s)) / x.sum(-1, keepdims=True)
+    share = lambda *s: (x := draw.random(s)) / x.sum(-1, keepdims=True)
     model = language_model.Model(np.arange(2), np.ones(3), 5, 3, share(k), share(k, k), share(k, 4).T)
     sequences = [[0, 3, 1, 2], [2], [1, 0, 2]]
     start, moves, emits = np.zeros(k), np.zeros((k, k)), np.zeros((4, k))

@@ -18,7 +18,7 @@ def test_packs_what_its_filters_keep(spark, sf001):
 def stored(spark, scratch):
     """Made-up documents with repeated and null keys, null and empty texts, and columns that the stages use themselves."""
     draw = random.Random(5)
-    text = lambda: " ".join(f"w{draw.randrange(10**5)}" for _ in range(80))
+    text = lambda: " ".join(f"w{draw.randrange(10**5)}" for _ in range(80))
     one, two = text(), text()
     rows = [(1, one), (1, one), (2, one), (None, one), (1, two), (None, None), (4, ""), (4, "")]
     df = spark.createDataFrame([(*r, "mine", "x", 7, 0.5) for r in rows], "doc_id long, text string, score string, spans string, n_words int, group_id double")

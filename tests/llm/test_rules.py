@@ -64,6 +64,16 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence, r.mention, r.sentence) for r in found} == {(1, "MIT", "reference", 1), (6, "MIT", "text", 1)}
 
 
+def test_a_title_alone_is_no_licence_text(spark):
+    known = licences.SENTENCES
+    mpl = f'{known["mpl2-title"]}\n\n1. Definitions\n\n1.1. "Contributor"\n    means each individual or legal entity that creates, contributes to\n    the creation of, or owns Covered Software.'
+    lgpl = "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999\n\nPreamble\n\n" + textwrap.fill(known["gpl2-preamble"], 60)
+    rows = [(1, f"Our files are under this licence:\n{known['mpl2-title']}\nSee there."), (2, mpl), (3, lgpl)]
+    found = licences.find(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence, r.mention) for r in found} == {
+        (1, "MPL-2.0", "reference"), (2, "MPL-2.0", "reference"), (2, "MPL-2.0", "text"), (3, "LGPL-2.1", "reference"), (3, "LGPL-2.1", "text")}
+
+
 def test_wrapped_licences(spark):
     known = licences.SENTENCES
     comment = lambda *names: "\n#\n".join(textwrap.fill(known[n], 72, initial_indent="# ", subsequent_indent="# ") for n in names)

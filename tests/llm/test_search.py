@@ -22,6 +22,30 @@ def test_nearest_codes_equal_brute_force(spark):
         assert sorted(found[i]) == [(n + 1, *x) for n, x in enumerate(order)]
 
 
+def test_sign_codes(spark):
+    df = spark.createDataFrame([([1.0, -1.0, 0.5, 2.0, 0.0],), ([],), (None,)], "v array<float>")
+    assert [r[0] for r in df.select(hamming_search.sign_code(df.v, 2)).collect()] == [[0b10, 0b11, 0b0], None, None]
+
+
+def test_pages_under_one_key_are_all_read_back(spark, monkeypatch):
+    """Rows that share an address and a page number, more of them than an index block has lines."""
+    monkeypatch.setattr(captures, "BLOCK", 3)
+    pages = [(1, "http://a.org/", "one"), (2, "http://a.org/", "two"), *[(3, "http://a.org/", f"text {i}") for i in range(8)],
+             *[(None, None, f"none {i % 2}") for i in range(5)], (4, "http://b.org/", "last")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    archive = captures.write(df, shared_folder(spark))
+    keys = df.select(captures.capture_key(df.url, df.page_id).alias("key"))
+    found = captures.look_up(archive, keys, payload=False).collect()
+    digest = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    assert sorted((r.page_id or 0, r.payload_digest) for r in found) == sorted((i or 0, digest(text)) for i, _, text in pages)
+
+
+def test_an_empty_table_gives_an_empty_archive(spark):
+    df = spark.createDataFrame([], "page_id long, url string, html string")
+    archive = captures.write(df, shared_folder(spark))
+    assert archive.files == () and captures.look_up(archive, spark.createDataFrame([("x",)], "key string")).count() == 0
+
+
 def test_pages_read_back_from_archives(spark):
     pages = [(1, "http://a.org/x", "<p>é</p>"), (2, "http://a.org/x", "<p>é</p>"), (3, None, None), (4, "b", ""), (5, "http://b.org/", "\r\n\r\nWARC/1.1"), (5, "http://b.org/", "\r\n\r\nWARC/1.1")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -50,7 +74,7 @@ def test_alignment_equals_the_full_table():
 
 def test_near_copies_share_a_group(spark):
     draw = random.Random(1)
-    text = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    text = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
     first, other = text(300), text(300)
     edited = first[:100] + ["new"] + first[101:]
     rows = [(5, " ".join(first)), (3, " ".join(edited)), (9, " ".join(first)), (4, " ".join(other)), (6, None), (7, ""), (8, "short text"), (8, "short text")]
