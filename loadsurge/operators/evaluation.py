@@ -99,6 +99,21 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by: list[
     ).select("positives", "negatives", auc.alias("auc"))
 
 
+def roc_auc_of_large_groups(df: DataFrame, by: str, label: str = "label", score: str = "score") -> DataFrame:
+    """``(by, auc)`` as from ``roc_auc``, for few groups of many rows: no group is gathered in one task.
+
+    All groups are one running total, ordered by group and falling score; what
+    stood before a group is taken off its own part.
+    """
+    counts = running_totals(score_counts(df, label, score, [by]), [F.col(by), F.desc(score)], {"fp": "neg"})
+    pos = F.col("pos").cast("double")
+    sums = counts.groupBy(by).agg(
+        F.sum(pos).alias("_p"), F.sum("neg").cast("double").alias("_n"), F.min(F.col("fp") - F.col("neg")).alias("_before"),
+        F.sum(pos * F.col("fp")).alias("_pf"), F.sum(pos * F.col("neg")).alias("_pn"))
+    won = F.col("_p") * (F.col("_n") + F.col("_before")) - F.col("_pf") + F.col("_pn") / 2.0
+    return sums.select(by, F.when((F.col("_p") > 0) & (F.col("_n") > 0), won / (F.col("_p") * F.col("_n"))).alias("auc"))
+
+
 def threshold_sweep(df: DataFrame, thresholds: list[float] = SWEEP_THRESHOLDS, label: str = "label",
                     score: str = "score") -> DataFrame:
     """Confusion counts and rates at each threshold (predicted = score >= t), plus the AUC.
