@@ -19,7 +19,7 @@ from loadsurge.streaming.upload_feed import run_upload_feed
 
 def stream_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly panel upserted batch by batch from streamed meter rows."""
-    return run_feed(spark, table_path(data_dir, "meter_readings"), keep=()).panel(spark)
+    return run_feed(spark, table_path(data_dir, "meter_readings"), keep=("panel",)).panel(spark)
 
 
 def stream_location_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
@@ -61,12 +61,16 @@ class KeptTables:
         base = f"{self.root}/{name}"
         return spark.read.option("basePath", base).parquet(*[f"{base}/{found[p]}/{p}" for p in wanted]).drop("version")
 
-    def replace(self, spark: SparkSession, changes: dict[str, tuple[DataFrame, list[str]]]) -> None:
+    def replace(self, spark: SparkSession, changes: dict[str, tuple[DataFrame, list[str]]],
+                derived: dict[str, Callable[[dict[str, DataFrame]], tuple[DataFrame, list[str]]]] | None = None) -> None:
         """Replace the partitions that occur in the new rows, in all tables at once.
 
         ``changes`` holds the rows and the partition columns of each table;
-        partitions without a new row stay as they are.
+        partitions without a new row stay as they are.  ``derived`` makes further
+        tables from the new rows of ``changes``, which are read back from where
+        they were written instead of being computed again.
         """
+        changes = dict(changes)
         version = f"version=v{uuid.uuid4().hex}"
 
         def write(name: str) -> list[str]:
@@ -78,6 +82,12 @@ class KeptTables:
 
         with ThreadPoolExecutor(len(changes)) as pool:
             written = dict(zip(changes, pool.map(write, changes)))
+        if derived:
+            new = {name: spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}/{version}").drop("version")
+                   for name in written}
+            changes |= {name: make(new) for name, make in derived.items()}
+            with ThreadPoolExecutor(len(derived)) as pool:
+                written |= dict(zip(derived, pool.map(write, derived)))
         parts = {name: dict(found) for name, found in self.parts.items()}
         replaced = []
         for name, partitions in written.items():
