@@ -109,8 +109,8 @@ def boxcox_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     Values of -1 or less have no transform; they give null and do not affect the fit.
     """
     columns = ["kwh", "wind_ms", "precip_mm", "sunshine_hr"]
-    p = common.numeric_panel(spark, data_dir).select(
-        "building_id", "ts", *[F.when((F.col(c) > -1) & ~F.isnan(c), F.col(c)).alias(c) for c in columns])
+    p = stable(common.numeric_panel(spark, data_dir).select(
+        "building_id", "ts", *[F.when((F.col(c) > -1) & ~F.isnan(c), F.col(c)).alias(c) for c in columns]))
     fitted = {r["column"]: r["lambda"] for r in fit_boxcox(unpivot_values(p, [], columns), shift=1.0).collect()}
     return p.select("building_id", "ts", *[
         transforms.boxcox(F.col(c), fitted.get(c)).alias(f"boxcox_{c}") for c in columns])

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from loadsurge.columns import FLAGS, MEASURES, SELECTION_FEATURES
 from loadsurge.operators.selection import boxcox_lambda, value_iv
@@ -81,6 +82,23 @@ def test_boxcox_exponent_is_the_likeliest(spark):
     assert found["below"]["lambda"] is None and not found["below"].valid
 
 
+def test_boxcox_passes_are_few(spark, monkeypatch):
+    """Exponents of very different columns, found in few passes over rows that are not multiplied."""
+    draw = np.random.default_rng(8)
+    columns = {"log": np.exp(draw.normal(3, 0.5, 500)) - 1, "square": np.sqrt(draw.normal(50, 5, 500)) - 1, "end": np.repeat([0.0, 1.0, 1.01], [1, 50, 50]), "same": np.full(9, 2.5)}
+    rows = [(name, float(v)) for name, values in columns.items() for v in values]
+    passes, grouped = [], DataFrame.groupBy
+    monkeypatch.setattr(DataFrame, "groupBy", lambda self, *cols: passes.append(1) or grouped(self, *cols))
+    found = {r.column: r["lambda"] for r in boxcox_lambda(spark.createDataFrame(rows, "column string, value double")).collect()}
+    assert len(passes) <= 12
+    grid = np.arange(-5000, 5001) / 1000 + 1e-7
+    for name in ("log", "square", "end"):
+        z = columns[name] + 1
+        best = max(grid, key=lambda e: (e - 1) * np.log(z).sum() - len(z) / 2 * np.log(((z**e - 1) / e).var()))
+        assert found[name] == pytest.approx(best, abs=1e-3), name
+    assert found["same"] is None
+
+
 def test_value_shares(spark):
     rows = [("heat", "high", True)] * 3 + [("heat", "high", False)] + [("heat", "low", True)] * 2 + [("heat", "low", False)] * 4 + [("heat", "none", False)] * 2
     found = {r.value: r for r in value_iv(spark.createDataFrame(rows, "feature string, value string, label boolean")).collect()}
