@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsurge.columns import FLAGS, MEASURES, SELECTION_FEATURES
 from loadsurge.operators.selection import boxcox_lambda, value_iv
@@ -127,3 +128,11 @@ def test_lasso_reaches_the_optimum(spark, sf001):
     assert (np.abs(slope[w == 0]) <= 0.1 + 1e-3 * scale[w == 0]).all()
     assert (np.abs(slope - 0.1 * np.sign(w))[w != 0] <= 1e-3 * scale[w != 0]).all()
     assert all(r.kept == (r.coefficient != 0) for r in found.values())
+
+
+def test_boxcox_exponent_beyond_the_range(spark, monkeypatch):
+    """A column whose best exponent lies outside gets the nearest end, without a table of exponents per value."""
+    monkeypatch.setattr(DataFrame, "join", lambda *_, **__: pytest.fail("values were joined with exponents"))
+    rows = [("high", v) for v in [0.0] + [9.0 + i / 100 for i in range(50)]] + [("low", v) for v in [9.0] + [i / 100 for i in range(5)] * 20]
+    found = {r.column: r["lambda"] for r in boxcox_lambda(spark.createDataFrame(rows, "column string, value double"), lo=-1.0, hi=1.0).collect()}
+    assert found == {"high": pytest.approx(1.0, abs=1e-3), "low": pytest.approx(-1.0, abs=1e-3)}
