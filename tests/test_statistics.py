@@ -136,3 +136,12 @@ def test_boxcox_exponent_beyond_the_range(spark, monkeypatch):
     rows = [("high", v) for v in [0.0] + [9.0 + i / 100 for i in range(50)]] + [("low", v) for v in [9.0] + [i / 100 for i in range(5)] * 20]
     found = {r.column: r["lambda"] for r in boxcox_lambda(spark.createDataFrame(rows, "column string, value double"), lo=-1.0, hi=1.0).collect()}
     assert found == {"high": pytest.approx(1.0, abs=1e-3), "low": pytest.approx(-1.0, abs=1e-3)}
+
+
+def test_rejected_features_are_the_uninformative_ones(spark, monkeypatch):
+    rows = spark.range(600).select((F.col("id") % 3 == 0).alias("is_surge"), *[
+        (F.col("id") % 3 + F.col("id") / 1000 if c == "temp_c" else F.floor(F.col("id") / 3) * 1.0).alias(c) for c in SELECTION_FEATURES])
+    monkeypatch.setattr(selection, "feature_rows", lambda *_: rows)
+    monkeypatch.setattr(DataFrame, "unpivot", lambda *_, **__: pytest.fail("a row per feature and reading was made"))
+    found = {r.feature: r.iv for r in selection.rejected_features(spark, "").collect()}
+    assert set(found) == set(SELECTION_FEATURES) - {"temp_c"} and max(found.values()) < 0.1
