@@ -1,9 +1,9 @@
 """Seasonal-trend decomposition by loess (STL; Cleveland et al., 1990) of gapless runs.
 
 Each building's hourly usage is cut into maximal runs of consecutive hours
-with a value; each run of at least two periods is decomposed on its own by
-``applyInPandas`` grouped by building and run start, so the work spreads over
-the cluster run by run and a run never exceeds the span of the data.
+with a value; each run of at least two periods is decomposed on its own.
+``applyInPandas`` takes a building's runs together, so the work spreads over
+the cluster building by building and a group never exceeds the span of the data.
 
 The inner loop is the published one: detrend, smooth each cycle-subseries by
 loess (extended one period at both ends), low-pass filter the result (moving
@@ -15,8 +15,11 @@ tricube weights over the ``q`` nearest points and a local line.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +36,11 @@ def default_spans(period: int, seasonal: int) -> tuple[int, int]:
     return trend, low_pass
 
 
-def loess(y: np.ndarray, q: int, at: np.ndarray) -> np.ndarray:
-    """Local-line loess of ``y`` (at positions 1..n) evaluated at positions ``at``."""
-    n = len(y)
+def loess_weights(n: int, q: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What local-line loess of ``n`` values (at positions 1..n) multiplies them by, for each position in ``at``.
+
+    Returns the 0-based place of each position's first neighbour and the weights of the ``min(q, n)`` values from there on.
+    """
     x = np.arange(1, n + 1, dtype=float)
     at = np.asarray(at, dtype=float)
     if q >= n:
@@ -46,8 +51,7 @@ def loess(y: np.ndarray, q: int, at: np.ndarray) -> np.ndarray:
         left = np.clip(np.round(at).astype(int) - (q - 1) // 2 - 1, 0, n - q)
         width = q
         h = np.maximum(at - x[left], x[left + q - 1] - at)
-    idx = left[:, None] + np.arange(width)[None, :]
-    xs, ys = x[idx], y[idx]
+    xs = x[left[:, None] + np.arange(width)[None, :]]
     r = np.abs(xs - at[:, None])
     hh = np.maximum(h, 1e-12)[:, None]
     w = np.where(r <= 0.001 * hh, 1.0, np.where(r > 0.999 * hh, 0.0, (1 - (r / hh) ** 3) ** 3))
@@ -57,8 +61,34 @@ def loess(y: np.ndarray, q: int, at: np.ndarray) -> np.ndarray:
     b = (w * (xs - a) ** 2).sum(axis=1, keepdims=True)
     rng = (n - 1.0)
     tilt = np.where(np.sqrt(b) > 0.001 * rng, (at[:, None] - a) / np.where(b > 0, b, 1.0), 0.0)
-    w = w * (1.0 + tilt * (xs - a))
-    return (w * ys).sum(axis=1)
+    return left, w * (1.0 + tilt * (xs - a))
+
+
+def loess(y: np.ndarray, q: int, at: np.ndarray) -> np.ndarray:
+    """Local-line loess of ``y`` (at positions 1..n) evaluated at positions ``at``."""
+    left, w = loess_weights(len(y), q, at)
+    return (w * y[left[:, None] + np.arange(w.shape[1])[None, :]]).sum(axis=1)
+
+
+@lru_cache(64)
+def _smoother(n: int, q: int, beyond: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights for positions near the start, for any position between, and for those near the end."""
+    half = q // 2
+    at = np.concatenate([np.arange(1 - beyond, half + 2), np.arange(n - half + 1, n + beyond + 1)])
+    _, w = loess_weights(n, q, at)
+    return w[: half + beyond], w[half + beyond], w[half + beyond + 1 :]
+
+
+def smooth(y: np.ndarray, q: int, beyond: int = 0) -> np.ndarray:
+    """Loess of each row of ``y`` at all its positions and ``beyond`` more at both ends; ``q`` is odd.
+
+    Weights depend on places only, and away from the ends they are the same everywhere.
+    """
+    n = y.shape[-1]
+    if q >= n:
+        return y @ loess_weights(n, q, np.arange(1 - beyond, n + beyond + 1))[1].T
+    start, between, end = _smoother(n, q, beyond)
+    return np.concatenate([y[..., :q] @ start.T, sliding_window_view(y, q, axis=-1) @ between, y[..., n - q :] @ end.T], axis=-1)
 
 
 def _moving_average(v: np.ndarray, length: int) -> np.ndarray:
@@ -73,17 +103,18 @@ def stl(y: np.ndarray, period: int = 24, seasonal: int = 7, inner: int = 2) -> t
     trend = np.zeros(n)
     season = np.zeros(n)
     for _ in range(inner):
-        detrended = y - trend
-        cycle = np.zeros(n + 2 * period)
-        for j in range(period):
-            sub = detrended[j::period]
-            m = len(sub)
-            smooth = loess(sub, seasonal, np.arange(0, m + 2, dtype=float))
-            cycle[j::period][: m + 2] = smooth
+        # one column per hour of the cycle; the first ``more`` of them have one value more than the others
+        whole, more = divmod(n, period)
+        columns = np.zeros((whole + 1, period))
+        columns.flat[:n] = y - trend
+        cycles = np.zeros((whole + 3, period))
+        if more:
+            cycles[:, :more] = smooth(columns[:, :more].T, seasonal, beyond=1).T
+        cycles[:-1, more:] = smooth(columns[:-1, more:].T, seasonal, beyond=1).T
+        cycle = cycles.ravel()[: n + 2 * period]
         low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
-        low = loess(low, nl, np.arange(1, n + 1, dtype=float))
-        season = cycle[period: period + n] - low
-        trend = loess(y - season, nt, np.arange(1, n + 1, dtype=float))
+        season = cycle[period: period + n] - smooth(low, nl)
+        trend = smooth(y - season, nt)
     return trend, season
 
 
@@ -106,16 +137,17 @@ def gapless_runs(df: DataFrame, value: str = "kwh", key: str = "building_id", ts
 
 
 def decompose_runs(runs: DataFrame, period: int = 24, seasonal: int = 7) -> DataFrame:
-    """STL of each ``(building_id, run_start)`` group."""
+    """STL of each run of a building."""
 
     def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts")
-        y = pdf["kwh"].to_numpy(dtype=float)
-        trend, season = stl(y, period, seasonal)
+        pdf = pdf.sort_values(["run_start", "ts"])
+        y, starts = pdf["kwh"].to_numpy(dtype=float), pdf["run_start"].to_numpy()
+        parts = [stl(run, period, seasonal) for run in np.split(y, np.flatnonzero(starts[1:] != starts[:-1]) + 1)]
+        trend, season = (np.concatenate(part) for part in zip(*parts))
         return pd.DataFrame({
             "building_id": pdf["building_id"].to_numpy(), "ts": pdf["ts"].to_numpy(),
-            "run_start": pdf["run_start"].to_numpy(), "kwh": y,
+            "run_start": starts, "kwh": y,
             "trend": trend, "seasonal": season, "resid": y - trend - season,
         })
 
-    return runs.groupBy("building_id", "run_start").applyInPandas(one, DECOMPOSED_SCHEMA)
+    return runs.groupBy("building_id").applyInPandas(one, DECOMPOSED_SCHEMA)

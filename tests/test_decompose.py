@@ -5,7 +5,7 @@ import datetime
 import numpy as np
 import pytest
 
-from loadsurge.operators.decompose import decompose_runs, gapless_runs, loess, stl
+from loadsurge.operators.decompose import decompose_runs, gapless_runs, loess, smooth, stl
 
 
 def test_loess_reproduces_a_line():
@@ -39,3 +39,11 @@ def test_runs_are_split_and_decomposed_alone(spark):
     assert set(out["building_id"]) == {1}
     assert sorted(out.groupby("run_start").size().tolist()) == [72, 77]
     assert np.allclose(out["trend"] + out["seasonal"] + out["resid"], out["kwh"])
+
+
+@pytest.mark.parametrize("n", [3, 7, 8, 30, 200])
+def test_rows_are_smoothed_as_each_alone(n):
+    rows = np.random.default_rng(n).normal(size=(4, n))
+    for q, beyond in ((7, 1), (25, 0)):
+        at = np.arange(1 - beyond, n + beyond + 1, dtype=float)
+        assert np.allclose(smooth(rows, q, beyond), [loess(y, q, at) for y in rows], atol=1e-12)
