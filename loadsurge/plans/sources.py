@@ -7,8 +7,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadsurge.functions.scalars import trim_unicode
 from loadsurge.operators.ordering import shared_folder
-from loadsurge.operators.upserts import merge_uploads
+from loadsurge.operators.panel import latest_per_key, standardize
+from loadsurge.operators.upserts import building_locations, merge_uploads
 from loadsurge.sources import uploads as up
 from loadsurge.sources import weather
 from loadsurge.sources.tables import read_table, table_path
@@ -94,10 +96,21 @@ SELECT city, district, ts, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS
 FROM v GROUP BY city, district, ts"""
 
 
+def merge_into_messages(raw: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Merge upload rows into the panel of raw meter messages, without making the panel first.
+
+    The latest row of an hour is the same whether or not earlier messages are dropped before.
+    """
+    theirs = raw.join(parsed.select("building_id").distinct(), "building_id", "left_semi")
+    latest = latest_per_key(theirs, ["building_id", "ts"], "received_at", ["location"])
+    homes = building_locations(latest.select("building_id", trim_unicode("location").alias("location")))
+    return merge_uploads(standardize(raw), parsed, homes)
+
+
 def upsert_meter_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned panel with the valid upload rows merged in, latest received row winning."""
     parsed, _ = kept_uploads(spark, data_dir)
-    return merge_uploads(common.panel(spark, data_dir), parsed)
+    return merge_into_messages(common.raw_readings(spark, data_dir), parsed)
 
 
 def compare_usage(files: DataFrame, panel: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime
 
 from loadsurge.operators.upserts import merge_uploads
+from loadsurge.plans.sources import merge_into_messages
 
 T = datetime.datetime(2024, 6, 1, 12)
 VALUES = "kwh double, temp_c double, wind_ms double, humidity_pct double, precip_mm double, sunshine_hr double, has_nonelectric_cooling boolean, has_solar boolean"
@@ -19,3 +20,17 @@ def test_latest_arrival_then_upload_then_line_wins(spark):
         f"upload_id long, line_no int, building_id long, ts timestamp_ntz, {VALUES}, received_at timestamp_ntz")
     got = {r["building_id"]: (r["kwh"], r["source"], r["location"]) for r in merge_uploads(panel, uploads).collect()}
     assert got == {1: (12.0, "upload", "a"), 2: (20.0, "panel", "b"), 3: (30.0, "upload", None)}
+
+
+def test_earlier_messages_of_an_hour_change_nothing(spark):
+    # made-up messages: building 1 was moved from "a" to "b" by a correction, building 2 sent no files
+    late, next_hour = T + datetime.timedelta(hours=2), T + datetime.timedelta(hours=1)
+    flags = (1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0)
+    raw = spark.createDataFrame(
+        [(1, T, "a", 10.0, *flags, T), (1, T, " b ", 11.0, *flags, late), (2, T, "c", 20.0, *flags, T), (2, T, "c", float("nan"), *flags, late)],
+        f"building_id long, ts timestamp_ntz, location string, {VALUES.replace('boolean', 'double')}, received_at timestamp_ntz")
+    uploads = spark.createDataFrame(
+        [(7, 1, 1, T, 12.0, *REST, next_hour), (7, 2, 1, next_hour, 13.0, *REST, next_hour)],
+        f"upload_id long, line_no int, building_id long, ts timestamp_ntz, {VALUES}, received_at timestamp_ntz")
+    got = {(r["building_id"], r["ts"]): (r["kwh"], r["source"], r["location"]) for r in merge_into_messages(raw, uploads).collect()}
+    assert got == {(1, T): (11.0, "panel", "b"), (1, next_hour): (13.0, "upload", "b"), (2, T): (None, "panel", "c")}
