@@ -86,7 +86,8 @@ class UploadFeed:
             with_row_parts(panel.select(*PANEL_COLUMNS)).repartition(tasks, *ROW_PARTS).write.mode("overwrite").partitionBy(
                 *ROW_PARTS).parquet(self.path("base"))
         if not path_exists(panel.sparkSession, self.path("homes") + "/_SUCCESS"):
-            building_locations(panel).write.mode("overwrite").parquet(self.path("homes"))
+            base = panel.sparkSession.read.parquet(self.path("base"))
+            building_locations(base).write.mode("overwrite").parquet(self.path("homes"))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Validate one micro-batch of uploads and merge its valid rows into the panel.
@@ -132,7 +133,7 @@ class UploadFeed:
             # 4. Recompute the merged panel of the touched partitions from the base rows and all upload rows.
             base = spark.read.parquet(self.path("base")).where(
                 F.col("bucket").isin([*{r.bucket for r in touched}]) & F.col("day").isin([*{r.day for r in touched}]))
-            base = base.join(spark.createDataFrame(touched, "bucket int, day date"), ROW_PARTS, "left_semi")
+            base = base.join(F.broadcast(spark.createDataFrame(touched, "bucket int, day date")), ROW_PARTS, "left_semi")
             merged = merge_uploads(base.drop(*ROW_PARTS), rows.drop(*ROW_PARTS),
                                    homes=spark.read.parquet(self.path("homes")))
             changes |= {"upload_rows": (rows, ROW_PARTS), "merged": (with_row_parts(merged), ROW_PARTS)}

@@ -4,6 +4,7 @@ import datetime
 
 from loadsurge.operators.upserts import merge_uploads
 from loadsurge.plans.sources import merge_into_messages
+from loadsurge.streaming.upload_feed import UploadFeed
 
 T = datetime.datetime(2024, 6, 1, 12)
 VALUES = "kwh double, temp_c double, wind_ms double, humidity_pct double, precip_mm double, sunshine_hr double, has_nonelectric_cooling boolean, has_solar boolean"
@@ -34,3 +35,18 @@ def test_earlier_messages_of_an_hour_change_nothing(spark):
         f"upload_id long, line_no int, building_id long, ts timestamp_ntz, {VALUES}, received_at timestamp_ntz")
     got = {(r["building_id"], r["ts"]): (r["kwh"], r["source"], r["location"]) for r in merge_into_messages(raw, uploads).collect()}
     assert got == {(1, T): (11.0, "panel", "b"), (1, next_hour): (13.0, "upload", "b"), (2, T): (None, "panel", "c")}
+
+
+def test_starting_panel_is_computed_once(spark, scratch):
+    rows = [(b, T, "a", 10.0, *REST, T) for b in range(5)]
+    panel = spark.createDataFrame(rows, f"building_id long, ts timestamp_ntz, location string, {VALUES}, received_at timestamp_ntz")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    UploadFeed(scratch).start(panel.mapInArrow(counted, panel.schema))
+    assert seen.value == len(rows)
+    assert spark.read.parquet(f"{scratch}/homes").count() == len(rows)
